@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from restock.operators import analysis, cleaning, demand
+from restock.operators import analysis, baselines, cleaning, demand, evaluation, features, impact, inventory, reports, splits
 from restock.plans.tables import DemandTables
 from restock.sources import readers
 
@@ -107,3 +107,179 @@ def analysis_query_by_label(spark: SparkSession, data_dir: str, label: str = ana
     if result is None:
         raise KeyError(f"unknown query label {label!r}")
     return result
+
+
+def _standins(spark: SparkSession, data_dir: str):
+    from restock.plans.standins import StandinRun
+
+    return StandinRun(DemandTables(spark, data_dir))
+
+
+def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_group(DemandTables(spark, data_dir).weekly, "lag_features")
+
+
+def rolling_mean_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_group(DemandTables(spark, data_dir).weekly, "rolling_mean_features")
+
+
+def rolling_std_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_group(DemandTables(spark, data_dir).weekly, "rolling_std_features")
+
+
+def rolling_extrema_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_group(DemandTables(spark, data_dir).weekly, "rolling_extrema_features")
+
+
+def trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_group(DemandTables(spark, data_dir).weekly, "trend_slope")
+
+
+def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_group(DemandTables(spark, data_dir).weekly, "calendar_features")
+
+
+def fourier_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_group(DemandTables(spark, data_dir).weekly, "fourier_features")
+
+
+def signal_flags(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_group(DemandTables(spark, data_dir).weekly, "signal_flags")
+
+
+def yoy_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_group(DemandTables(spark, data_dir).weekly, "yoy_features")
+
+
+def demand_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.feature_group(DemandTables(spark, data_dir).weekly, "demand_momentum")
+
+
+def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.encode_categoricals(DemandTables(spark, data_dir).weekly)
+
+
+def model_ready_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.model_ready_rows(features.add_features(DemandTables(spark, data_dir).weekly))
+
+
+def series_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splits.series_holdout_split(DemandTables(spark, data_dir).weekly)
+
+
+def global_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = features.model_ready_rows(features.add_features(DemandTables(spark, data_dir).weekly))
+    return splits.global_time_split(rows)
+
+
+def naive_one_step(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baselines.naive_one_step(DemandTables(spark, data_dir).weekly)
+
+
+def naive_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baselines.naive_holdout(DemandTables(spark, data_dir).weekly)
+
+
+def short_series_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    return baselines.short_series_fallback(DemandTables(spark, data_dir).weekly)
+
+
+def forecast_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _standins(spark, data_dir).metrics
+
+
+def pooled_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _standins(spark, data_dir).pooled
+
+
+def series_residual_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _standins(spark, data_dir)
+    return evaluation.series_residual_stats(run.forecasts, run.improved)
+
+
+def union_model_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _standins(spark, data_dir)
+    return evaluation.union_model_results(run.metrics, run.pooled)
+
+
+def model_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _standins(spark, data_dir).summary
+
+
+def model_category_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.model_category_breakdown(_standins(spark, data_dir).metrics)
+
+
+def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.best_model(_standins(spark, data_dir).summary)
+
+
+def policy_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _standins(spark, data_dir).policy_inputs
+
+
+def inventory_policy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _standins(spark, data_dir).policies
+
+
+def policy_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _standins(spark, data_dir).comparison
+
+
+def policy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.policy_summary(_standins(spark, data_dir).policies)
+
+
+def stockout_probability(spark: SparkSession, data_dir: str) -> DataFrame:
+    return inventory.stockout_probability(_standins(spark, data_dir).policies)
+
+
+def impact_by_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _standins(spark, data_dir).impact
+
+
+def impact_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _standins(spark, data_dir).impact_summary
+
+
+def savings_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+    return impact.savings_waterfall(_standins(spark, data_dir).impact_summary)
+
+
+def top_safety_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _standins(spark, data_dir)
+    return reports.top_safety_stock(run.comparison, run.t.products)
+
+
+def view_forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _standins(spark, data_dir).forecast_view
+
+
+def view_cost_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _standins(spark, data_dir).heatmap
+
+
+def view_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _standins(spark, data_dir)
+    return reports.view_kpis(run.impact_summary, run.summary)
+
+
+def view_model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.view_model_accuracy(_standins(spark, data_dir).summary)
+
+
+def category_demand_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.category_demand_pivot(DemandTables(spark, data_dir).weekly)
+
+
+def top_product_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _standins(spark, data_dir)
+    return reports.top_product_forecasts(run.forecast_view, run.top_products(6))
+
+
+def overstock_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.overstock_pivot(_standins(spark, data_dir).heatmap)
+
+
+def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.seasonal_profile(DemandTables(spark, data_dir).weekly)
