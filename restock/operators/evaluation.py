@@ -46,14 +46,20 @@ def series_categories(weekly: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     return weekly.groupBy(*keys).agg(F.min("category").alias("category"))
 
 
-def forecast_metrics(forecasts: DataFrame, categories: DataFrame, keys=SERIES_KEYS) -> DataFrame:
-    """One row per series and model with MAPE, RMSE, residual deviation and split sizes."""
-    m = forecasts.groupBy(*keys, "model").agg(
+def forecast_metrics(forecasts: DataFrame, categories: DataFrame, keys=SERIES_KEYS,
+                     extra: tuple[str, ...] = ()) -> DataFrame:
+    """One row per series and model with MAPE, RMSE, residual deviation and split sizes.
+
+    ``extra`` names further grouping columns carried into the result, such as the
+    smoothing method.
+    """
+    m = forecasts.groupBy(*keys, "model", *extra).agg(
         *_metric_aggs(),
         F.max("train_size").cast(IntegerType()).alias("train_size"),
         F.count(F.lit(1)).alias("test_size"),
     )
-    return m.join(categories, list(keys), "left").select(*METRIC_COLUMNS)
+    cols = list(METRIC_COLUMNS)
+    return m.join(categories, list(keys), "left").select(*cols[:4], *extra, *cols[4:])
 
 
 def pooled_metrics(forecasts: DataFrame) -> DataFrame:

@@ -9,7 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from restock.operators import analysis, baselines, cleaning, demand, evaluation, features, impact, inventory, reports, splits
+from restock.operators import (
+    additive,
+    analysis,
+    baselines,
+    boosting,
+    cleaning,
+    demand,
+    evaluation,
+    features,
+    impact,
+    inventory,
+    reports,
+    smoothing,
+    splits,
+)
 from restock.plans.tables import DemandTables
 from restock.sources import readers
 
@@ -283,3 +297,47 @@ def overstock_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def seasonal_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.seasonal_profile(DemandTables(spark, data_dir).weekly)
+
+
+def _models(spark: SparkSession, data_dir: str):
+    from restock.plans.models import ModelRun
+
+    return ModelRun(DemandTables(spark, data_dir))
+
+
+def holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return smoothing.holt_winters_forecast(DemandTables(spark, data_dir).weekly)
+
+
+def holt_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return smoothing.holt_linear_forecast(DemandTables(spark, data_dir).weekly)
+
+
+def baseline_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _models(spark, data_dir).baseline_metrics
+
+
+def gbt_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _models(spark, data_dir).trees
+
+
+def gbt_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    return boosting.gbt_feature_importance(_models(spark, data_dir).tree_fit, spark)
+
+
+def gbt_recursive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _models(spark, data_dir)
+    return boosting.gbt_recursive_forecast(run.tree_fit, run.t.weekly)
+
+
+def holiday_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    return additive.holiday_calendar(DemandTables(spark, data_dir).holidays)
+
+
+def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    run = _models(spark, data_dir)
+    return run.additive_for(run.t.weekly)
+
+
+def additive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _models(spark, data_dir).additive_metrics
