@@ -341,3 +341,81 @@ def additive_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def additive_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).additive_metrics
+
+
+def _run_dir(spark: SparkSession, name: str) -> str:
+    from restock.sources.storage import new_run_dir
+
+    return new_run_dir(spark, name)
+
+
+def load_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored fact of order_lines merged with the fact of order_line_batch."""
+    from restock.plans import jobs
+
+    stored = DemandTables(spark, data_dir)
+    batch = DemandTables(spark, data_dir, "order_line_batch")
+    return jobs.load_insert_if_absent(stored.fact, batch.fact, "order_item_id")
+
+
+def load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored weekly demand with the rows recomputed over the merged fact, written anew."""
+    from restock.plans import jobs
+    from restock.sources.storage import write_parquet
+
+    stored = DemandTables(spark, data_dir)
+    batch = DemandTables(spark, data_dir, "order_line_batch")
+    merged_fact = jobs.load_insert_if_absent(stored.fact, batch.fact, "order_item_id")
+    merged_products = jobs.load_insert_if_absent(stored.products, batch.products, "product_id")
+    recomputed = demand.weekly_demand(merged_fact, merged_products)
+    out = _run_dir(spark, "weekly-upsert")
+    write_parquet(jobs.load_upsert(stored.weekly, recomputed, jobs.WEEKLY_KEYS), out, jobs.WEEKLY_KEYS)
+    return spark.read.parquet(out)
+
+
+def demand_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from restock.plans import jobs
+
+    return jobs.demand_tables_job(spark, readers.table_path(data_dir, "order_lines"), _run_dir(spark, "load"))
+
+
+def incremental_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from restock.plans import jobs
+
+    stored = _run_dir(spark, "load")
+    jobs.demand_tables_job(spark, readers.table_path(data_dir, "order_lines"), stored)
+    return jobs.incremental_reload_job(spark, stored, readers.table_path(data_dir, "order_line_batch"),
+                                       _run_dir(spark, "reload"))
+
+
+def feature_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from restock.plans import jobs
+
+    load = _run_dir(spark, "load")
+    jobs.demand_tables_job(spark, readers.table_path(data_dir, "order_lines"), load)
+    return jobs.feature_build_job(spark, f"{load}/agg_weekly_demand", _run_dir(spark, "features"))
+
+
+def naive_impact_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from restock.plans import jobs
+
+    return jobs.naive_impact_job(spark, readers.table_path(data_dir, "order_lines"),
+                                 readers.table_path(data_dir, "product_catalog"), _run_dir(spark, "naive-impact"))
+
+
+def model_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from restock.plans import planning
+
+    return planning.model_comparison_job(spark, data_dir, _run_dir(spark, "models"))[1]
+
+
+def planning_run_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from restock.plans import planning
+
+    return planning.planning_run_job(spark, data_dir, _run_dir(spark, "planning"))["view_kpis"]
+
+
+def dashboard_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from restock.plans import planning
+
+    return planning.planning_run_job(spark, data_dir, _run_dir(spark, "planning"))["dashboard_manifest"]

@@ -61,5 +61,10 @@ class DemandTables:
     def holidays(self) -> DataFrame:
         return readers.read_holidays(self.spark, self.path("holiday_dates"))
 
+    def with_weekly(self, weekly: DataFrame) -> "DemandTables":
+        """Use a saved weekly table instead of rebuilding it from the order lines."""
+        self.__dict__["weekly"] = weekly
+        return self
+
     def as_dict(self) -> dict[str, DataFrame]:
         return {"fact": self.fact, "products": self.products, "weekly": self.weekly, "monthly": self.monthly}
