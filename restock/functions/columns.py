@@ -10,7 +10,7 @@ import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, DoubleType
+from pyspark.sql.types import DateType, DecimalType, DoubleType
 
 # A date text counts when it starts with a YYYY-MM-DD date, alone or followed by a
 # blank or 'T' and a time of day.
@@ -20,7 +20,9 @@ DATE_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2})([ T].*)?$"
 def parse_date_text(col: Column | str) -> Column:
     """Parse order-export date text to a date; junk, impossible dates and NULL give NULL."""
     head = F.regexp_extract(F.col(col) if isinstance(col, str) else col, DATE_TEXT_PATTERN, 1)
-    return F.try_to_date(F.nullif(head, F.lit("")), "yyyy-MM-dd")
+    # The pattern already fixed the YYYY-MM-DD layout, so a plain cast parses it;
+    # impossible dates such as 2023-02-30 and the empty text cast to NULL.
+    return head.try_cast(DateType())
 
 
 def week_start(date_col: Column) -> Column:

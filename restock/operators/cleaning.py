@@ -153,9 +153,38 @@ def fact_from_deduped(deduped: DataFrame) -> DataFrame:
     )
 
 
+# Order-line columns the fact is built from; the rest are dropped before de-duplication.
+FACT_INPUT_COLUMNS = (
+    "order_item_id",
+    "order_id",
+    "order_date",
+    "shipping_date",
+    "order_status",
+    "shipping_mode",
+    "days_for_shipping_real",
+    "days_for_shipment_scheduled",
+    "late_delivery_risk",
+    "product_id",
+    "unit_price",
+    "unit_cost",
+    "order_item_quantity",
+    "order_item_discount_rate",
+    "order_item_profit_ratio",
+    "region",
+    "market",
+    "customer_segment",
+    "loaded_at",
+)
+
+
 def fact_order_lines(lines: DataFrame) -> DataFrame:
-    """Parsed order lines -> cleaned fact, one row per order_item_id."""
-    return fact_from_deduped(dedupe_order_lines(valid_order_lines(lines)))
+    """Parsed order lines -> cleaned fact, one row per order_item_id.
+
+    Only the columns the fact needs are carried through de-duplication, so the
+    scan reads just those.
+    """
+    valid = valid_order_lines(lines).select(*FACT_INPUT_COLUMNS)
+    return fact_from_deduped(dedupe_order_lines(valid))
 
 
 def _lead_days(index: int) -> Column:

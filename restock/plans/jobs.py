@@ -163,3 +163,44 @@ def naive_impact_job(spark: SparkSession, lines_path: str, catalog_path: str, ou
         inventory.policy_inputs(metrics, demand.series_demand_stats(weekly), catalog)), None)
     detail = _stage(spark, out_dir, "impact_by_series", lambda: impact.impact_by_series(policies, catalog), None)
     return impact.impact_summary(detail)
+
+
+def _merge_ctes() -> str:
+    from restock.operators.cleaning import cleaning_ctes
+    from restock.operators.demand import DEMAND_CTES, demand_ctes
+
+    return DEMAND_CTES + "," + cleaning_ctes("order_line_batch", "b_") + """,
+m_fact AS (SELECT * FROM fact UNION ALL
+           SELECT * FROM b_fact WHERE order_item_id NOT IN (SELECT order_item_id FROM fact)),
+m_products AS (SELECT * FROM products UNION ALL
+               SELECT * FROM b_products WHERE product_id NOT IN (SELECT product_id FROM products)),
+m_geography AS (SELECT * FROM geography UNION ALL
+                SELECT * FROM b_geography WHERE market NOT IN (SELECT market FROM geography)),""" + demand_ctes("m_") + """,
+u_weekly AS (
+  SELECT * FROM weekly w WHERE NOT EXISTS (
+    SELECT 1 FROM m_weekly r WHERE r.week_start = w.week_start AND r.product_id = w.product_id AND r.region = w.region)
+  UNION ALL SELECT * FROM m_weekly
+),
+u_monthly AS (
+  SELECT * FROM monthly w WHERE NOT EXISTS (
+    SELECT 1 FROM m_monthly r WHERE r.year = w.year AND r.month = w.month AND r.product_id = w.product_id
+                                AND r.region = w.region)
+  UNION ALL SELECT * FROM m_monthly
+)"""
+
+
+MERGE_CTES = _merge_ctes()
+
+
+def _counts_sql(raw: str, names: tuple[str, ...]) -> str:
+    parts = [f"SELECT 'raw_orders' AS table_name, count(*) AS row_count FROM {raw}"]
+    parts += [f"SELECT '{label}', count(*) FROM {cte}" for label, cte in zip(LOAD_STAGES, names)]
+    return " UNION ALL ".join(parts)
+
+
+LOAD_INSERT_IF_ABSENT_SQL = f"WITH {MERGE_CTES} SELECT * FROM m_fact"
+LOAD_UPSERT_SQL = f"WITH {MERGE_CTES} SELECT * FROM u_weekly"
+DEMAND_TABLES_JOB_SQL = f"WITH {MERGE_CTES} " + _counts_sql(
+    "order_lines", ("products", "geography", "fact", "weekly", "monthly"))
+INCREMENTAL_RELOAD_JOB_SQL = f"WITH {MERGE_CTES} " + _counts_sql(
+    "order_line_batch", ("m_products", "m_geography", "m_fact", "u_weekly", "u_monthly"))
