@@ -67,12 +67,13 @@ def demand_tables_job(spark: SparkSession, lines_path: str, out_dir: str, stop_a
 def load_insert_if_absent(stored: DataFrame, new: DataFrame, key: str | list[str]) -> DataFrame:
     """Stored rows unchanged, plus the new rows whose key is not stored yet."""
     keys = [key] if isinstance(key, str) else list(key)
-    return stored.unionByName(new.join(stored.select(*keys), keys, "left_anti"))
+    return stored.unionByName(new.join(stored.select(*keys), keys, "left_anti").select(*stored.columns))
 
 
 def load_upsert(stored: DataFrame, recomputed: DataFrame, keys: list[str]) -> DataFrame:
     """Recomputed rows replace stored rows with the same key; other stored rows stay."""
-    return stored.join(recomputed.select(*keys), keys, "left_anti").unionByName(recomputed)
+    kept = stored.join(recomputed.select(*keys), keys, "left_anti").select(*stored.columns)
+    return kept.unionByName(recomputed)
 
 
 def _with_group_keys(fact: DataFrame, keys: list[str]) -> DataFrame:
