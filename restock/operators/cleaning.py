@@ -1,14 +1,16 @@
 """Cleaning: valid order lines, one line per id, the order-line fact and dimensions.
 
-The first-row rules (first delivery of a line, first row of a product or market)
-are aggregations with ``min_by``, not windows: Spark combines them map-side, so a
-product or a group of copies holding a large share of all rows never lands whole
-in one task.
+The first-row rules are combined map-side before any shuffle: the first
+delivery of a line is ``row_number() = 1`` over the line id, which Spark plans
+with a partial group limit per map partition, and the first row of a product or
+market is a ``min_by`` aggregation with partial aggregation. A product or a group
+of copies holding a large share of all rows therefore never lands whole in one
+task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, IntegerType
 
@@ -119,8 +121,14 @@ def first_row_by(df: DataFrame, key: str | list[str], order: list[str], columns:
 
 
 def dedupe_order_lines(valid: DataFrame) -> DataFrame:
-    """One row per order_item_id: its earliest valid delivery by loaded_at."""
-    return first_row_by(valid, "order_item_id", ["loaded_at"], valid.columns)
+    """One row per order_item_id: its earliest valid delivery by loaded_at.
+
+    ``row_number() = 1`` lets Spark insert a partial group limit before the
+    shuffle, so copies of a line collapse map-side, and lets Catalyst prune every
+    column a later query does not read.
+    """
+    first = Window.partitionBy("order_item_id").orderBy("loaded_at")
+    return valid.withColumn("_rn", F.row_number().over(first)).where(F.col("_rn") == 1).drop("_rn")
 
 
 def fact_from_deduped(deduped: DataFrame) -> DataFrame:

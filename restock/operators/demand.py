@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, IntegerType, LongType
+from pyspark.sql.types import DecimalType, LongType
 
 from restock.functions.columns import monday_week_number, pct_ratio_rounded, ratio_rounded, week_start
 from restock.functions.sqltext import round_ratio, scaled

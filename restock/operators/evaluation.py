@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from restock.functions.columns import half_even
-from restock.functions.ranking import exact_median
+from restock.functions.ranking import grouped_mean_median
 from restock.operators.baselines import HOLT_WINTERS, NAIVE
 from restock.operators.demand import SERIES_KEYS
 
@@ -112,23 +112,28 @@ def _gain(baseline: str) -> F.Column:
 def model_summary(metrics: DataFrame) -> DataFrame:
     """Mean and median MAPE and RMSE per model, series count, and gains over the baselines.
 
-    The gain windows run over the summary itself, one row per model.
+    MAPE and RMSE are stacked and ranked in one distributed pass, from which the
+    counts, means and exact medians all come. The gain windows run over the
+    summary itself, one row per model.
     """
-    per = metrics.groupBy("model").agg(
-        half_even(F.avg("mape"), 1).alias("mean_mape"),
-        half_even(F.avg("rmse"), 1).alias("mean_rmse"),
-        F.count("mape").alias("n_series"),
-    )
     stacked = metrics.select(
         "model", F.inline(F.array(F.struct(F.lit("mape").alias("_metric"), F.col("mape").alias("_v")),
                                   F.struct(F.lit("rmse").alias("_metric"), F.col("rmse").alias("_v"))))
     )
-    med = exact_median(stacked, ["model", "_metric"], "_v", "_med").groupBy("model").agg(
-        F.max(F.when(F.col("_metric") == "mape", F.col("_med"))).alias("_med_mape"),
-        F.max(F.when(F.col("_metric") == "rmse", F.col("_med"))).alias("_med_rmse"),
+    stats = grouped_mean_median(stacked, ["model", "_metric"], "_v")
+
+    def pick(metric: str, column: str) -> F.Column:
+        return F.max(F.when(F.col("_metric") == metric, F.col(column)))
+
+    s = stats.groupBy("model").agg(
+        half_even(pick("mape", "_mean"), 1).alias("mean_mape"),
+        half_even(pick("mape", "_median"), 1).alias("median_mape"),
+        half_even(pick("rmse", "_mean"), 1).alias("mean_rmse"),
+        half_even(pick("rmse", "_median"), 1).alias("median_rmse"),
+        F.coalesce(pick("mape", "_n"), F.lit(0)).alias("n_series"),
     )
-    s = per.join(med, "model", "left")
-    s = s.withColumns({"median_mape": half_even(F.col("_med_mape"), 1), "median_rmse": half_even(F.col("_med_rmse"), 1)})
+    models = metrics.select("model").distinct()
+    s = models.join(s, "model", "left").fillna(0, subset=["n_series"])
     s = s.withColumns({"vs_naive_improvement_pct": _gain(NAIVE), "vs_hw_improvement_pct": _gain(HOLT_WINTERS)})
     return s.select("model", "mean_mape", "median_mape", "mean_rmse", "median_rmse",
                     F.col("n_series").cast(LongType()), "vs_naive_improvement_pct", "vs_hw_improvement_pct")
@@ -152,7 +157,7 @@ def best_model(summary: DataFrame) -> DataFrame:
                                                 "b.vs_hw_improvement_pct").where(F.col("model").isNotNull())
 
 
-def _metric_sql(group: str) -> str:
+def _metric_sql() -> str:
     return f"""100 * avg(CASE WHEN actual > 0 THEN abs(actual - forecast) / actual END) AS mape,
          sqrt(avg((actual - forecast) * (actual - forecast))) AS rmse,
          stddev_pop(actual - forecast) AS residual_std"""
@@ -164,13 +169,13 @@ def metric_ctes() -> str:
     return STANDIN_CTES + f""",
 cats AS (SELECT product_id, region, min(category) AS category FROM weekly GROUP BY product_id, region),
 metrics AS (
-  SELECT f.product_id, f.region, c.category, f.model, {_metric_sql('')},
+  SELECT f.product_id, f.region, c.category, f.model, {_metric_sql()},
          CAST(max(train_size) AS INTEGER) AS train_size, count(*) AS test_size
   FROM forecasts f LEFT JOIN cats c ON f.product_id = c.product_id AND f.region = c.region
   GROUP BY f.product_id, f.region, c.category, f.model
 ),
 pooled AS (
-  SELECT 'ALL' AS product_id, 'ALL' AS region, 'ALL' AS category, model, {_metric_sql('')},
+  SELECT 'ALL' AS product_id, 'ALL' AS region, 'ALL' AS category, model, {_metric_sql()},
          CAST(sum(CASE WHEN step = 1 THEN train_size END) AS INTEGER) AS train_size, count(*) AS test_size
   FROM forecasts GROUP BY model
 ),

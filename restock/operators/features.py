@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from restock.functions.columns import iso_year
-from restock.functions.ranking import dense_codes
+from restock.functions.ranking import sorted_codes
 from restock.operators.demand import DEMAND_CTES, SERIES_KEYS, WEEKLY_COLUMNS
 
 LAGS = (1, 2, 4, 8, 12)
@@ -151,8 +151,9 @@ def feature_group(weekly: DataFrame, group: str) -> DataFrame:
 def encode_categoricals(weekly: DataFrame) -> DataFrame:
     """Zero-based codes of product, category and region in sorted text order."""
     out = weekly.select(*SERIES_KEYS, "week_start", "category")
-    for column, code in (("product_id", "product_code"), ("category", "category_code"), ("region", "region_code")):
-        out = out.join(dense_codes(weekly, column, code), column, "left")
+    codes = sorted_codes(weekly, {"product_id": "product_code", "category": "category_code", "region": "region_code"})
+    for column, table in codes.items():
+        out = out.join(table, column, "left")
     return out.select(*SERIES_KEYS, "week_start", "product_code", "category_code", "region_code")
 
 

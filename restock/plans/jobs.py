@@ -12,9 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.functions.columns import week_start
-from restock.operators import cleaning, demand, features, impact, inventory, reports
-from restock.operators.baselines import HOLT_WINTERS
-from restock.operators.evaluation import BOOSTED_TREES
+from restock.operators import cleaning, demand, features, impact, inventory
 from restock.sources import readers, storage
 
 LOAD_STAGES = ("dim_products", "dim_geography", "fact_order_lines", "agg_weekly_demand", "agg_monthly_sku")

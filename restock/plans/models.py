@@ -21,8 +21,8 @@ class ModelRun:
     """Lazy frames of a full model comparison; the tree model is fitted on first use."""
 
     def __init__(self, tables: DemandTables, tree_params: boosting.TreeParams = boosting.TreeParams(),
-                 top_products: int = 20):
-        self.t = tables
+                 top_products: int = 20, materialize: bool = True):
+        self.t = tables.materialized() if materialize else tables
         self.tree_params = tree_params
         self.top_n = top_products
 

@@ -36,7 +36,7 @@ def model_comparison_job(spark: SparkSession, data_dir: str, out_dir: str, weekl
     tables = DemandTables(spark, data_dir)
     if weekly is not None:
         tables.with_weekly(weekly)
-    run = ModelRun(tables, tree_params)
+    run = ModelRun(tables, tree_params, materialize=weekly is None)
     _write(spark, out_dir, "baseline_backtest", lambda: run.baseline_metrics)
     metrics = _write(spark, out_dir, "model_metrics", lambda: run.all_metrics)
     _write(spark, out_dir, "pooled_tree_metrics", lambda: run.tree_pooled)

@@ -23,8 +23,8 @@ class StandinRun:
     baseline = baselines.NAIVE
     improved = baselines.NAIVE_ONE_STEP
 
-    def __init__(self, tables: DemandTables):
-        self.t = tables
+    def __init__(self, tables: DemandTables, materialize: bool = True):
+        self.t = tables.materialized() if materialize else tables
 
     @cached_property
     def forecasts(self) -> DataFrame:

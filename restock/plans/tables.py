@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from restock.operators import cleaning, demand
 from restock.sources import readers
+from restock.sources.storage import ensure_checkpoint_dir
 
 
 class DemandTables:
@@ -66,5 +67,18 @@ class DemandTables:
         self.__dict__["weekly"] = weekly
         return self
 
+    def materialized(self) -> "DemandTables":
+        """Checkpoint weekly demand once, for runs that read it from many branches.
+
+        Weekly demand holds one row per series and week, far fewer than the order
+        lines, so writing it to the checkpoint folder is cheap and keeps every
+        later branch from scanning and cleaning the lines again.
+        """
+        if "weekly" not in self.__dict__ or not getattr(self, "_checkpointed", False):
+            ensure_checkpoint_dir(self.spark)
+            self.with_weekly(self.weekly.checkpoint())
+            self._checkpointed = True
+        return self
+
     def as_dict(self) -> dict[str, DataFrame]:
         return {"fact": self.fact, "products": self.products, "weekly": self.weekly, "monthly": self.monthly}
