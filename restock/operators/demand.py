@@ -103,6 +103,19 @@ def series_window(keys=SERIES_KEYS, order: str = "week_start") -> Window:
     return Window.partitionBy(*keys).orderBy(order)
 
 
+def spread_series(rows: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    """Hash-partition rows by series into a fixed number of partitions for a grouped map.
+
+    Per-series model fits cost far more per row than a scan, so the few rows
+    should still spread over every core. An explicit partition count is not
+    merged by adaptive execution, and the grouping reuses this partitioning
+    instead of shuffling again.
+    """
+    spark = rows.sparkSession
+    n = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(n, *keys)
+
+
 def series_demand_stats(weekly: DataFrame, target: str = "total_quantity") -> DataFrame:
     """Mean and sample deviation of weekly demand over each series' whole history."""
     return weekly.groupBy(*SERIES_KEYS).agg(

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from restock.operators.baselines import HOLT_WINTERS, short_series_fallback
-from restock.operators.demand import SERIES_KEYS
+from restock.operators.demand import SERIES_KEYS, spread_series
 from restock.operators.splits import train_size_expr, with_positions
 
 # Candidate smoothing weights for level, trend and season.
@@ -118,7 +118,7 @@ def _fit_series(pdf: pd.DataFrame, season_length: int, trend_only: bool) -> pd.D
 
 def _smoothable(weekly: DataFrame, min_weeks: int, season_length: int, train_frac: float,
                 min_train: int, target: str) -> DataFrame:
-    pos = with_positions(weekly).where((F.col("_n") >= min_weeks) & (F.col("_n") >= season_length + 8))
+    pos = with_positions(spread_series(weekly)).where((F.col("_n") >= min_weeks) & (F.col("_n") >= season_length + 8))
     return pos.select(
         *SERIES_KEYS, "week_start", "row_no", F.col(target).alias("y"),
         train_size_expr(F.col("_n"), train_frac, min_train).alias("train_size"),
