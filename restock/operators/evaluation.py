@@ -216,3 +216,16 @@ WHERE mean_mape IS NOT NULL
 ORDER BY mean_mape, CASE model WHEN 'Naive' THEN 1 WHEN 'Holt-Winters' THEN 2
                                WHEN '{BOOSTED_TREES}' THEN 3 WHEN '{ADDITIVE}' THEN 4 ELSE 5 END, model
 LIMIT 1"""
+
+
+def interval_coverage(forecasts: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    """Per series and model: test weeks, weeks whose actual lies inside the interval, and the share.
+
+    A well-calibrated 95% interval covers about 95% of test weeks; much less means
+    the interval is too narrow for the safety stock drawn from it.
+    """
+    inside = (F.col("actual") >= F.col("forecast_lower")) & (F.col("actual") <= F.col("forecast_upper"))
+    return forecasts.groupBy(*keys, "model").agg(
+        F.count(F.lit(1)).alias("n_test"),
+        F.sum(inside.cast(IntegerType())).cast(LongType()).alias("n_inside"),
+    ).withColumn("coverage", F.col("n_inside") / F.col("n_test"))

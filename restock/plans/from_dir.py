@@ -419,3 +419,8 @@ def dashboard_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from restock.plans import planning
 
     return planning.planning_run_job(spark, data_dir, _run_dir(spark, "planning"))["dashboard_manifest"]
+
+
+def additive_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each top-product series' test weeks inside the additive model's 95% interval."""
+    return evaluation.interval_coverage(_models(spark, data_dir).additive_top)

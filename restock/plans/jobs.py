@@ -131,13 +131,17 @@ class MissingColumnsError(ValueError):
 
 
 def feature_build_job(spark: SparkSession, weekly_path: str, out_path: str, target: str = "total_quantity") -> DataFrame:
-    """Read saved weekly demand with its own schema, add the model features, write the matrix."""
+    """Read saved weekly demand with its own schema, add the model features, write the matrix.
+
+    A matrix already committed at ``out_path`` is reused as written.
+    """
     weekly = spark.read.parquet(weekly_path)
     needed = ["week_start", "product_id", "region", target]
     missing = [c for c in needed if c not in weekly.columns]
     if missing:
         raise MissingColumnsError(f"{weekly_path} lacks {missing}")
-    storage.write_parquet(features.feature_matrix(weekly, target), out_path)
+    if not storage.is_complete(spark, out_path):
+        storage.write_parquet(features.feature_matrix(weekly, target), out_path)
     return spark.read.parquet(out_path)
 
 

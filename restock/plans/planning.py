@@ -69,8 +69,7 @@ def planning_run_job(spark: SparkSession, data_dir: str, out_dir: str,
     load_dir = f"{out_dir}/load"
     jobs.demand_tables_job(spark, lines_path, load_dir)
     weekly = spark.read.parquet(f"{load_dir}/agg_weekly_demand")
-    feature_matrix = jobs.feature_build_job(spark, f"{load_dir}/agg_weekly_demand", f"{out_dir}/feature_matrix") \
-        if not storage.is_complete(spark, f"{out_dir}/feature_matrix") else spark.read.parquet(f"{out_dir}/feature_matrix")
+    feature_matrix = jobs.feature_build_job(spark, f"{load_dir}/agg_weekly_demand", f"{out_dir}/feature_matrix")
     run, summary = model_comparison_job(spark, data_dir, f"{out_dir}/models", weekly, tree_params)
     metrics = spark.read.parquet(f"{out_dir}/models/model_metrics")
     catalog = run.t.catalog

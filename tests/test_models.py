@@ -98,3 +98,16 @@ def test_tree_model_beats_one_step_naive(spark):
     assert all(r.forecast_qty >= 0 for r in ahead)
     imp = boosting.gbt_feature_importance(fit, spark).collect()
     assert len(imp) == len(boosting.MODEL_INPUTS) and imp[0].importance >= imp[-1].importance
+
+
+def test_interval_coverage_matches_a_direct_count(spark):
+    rng = np.random.default_rng(4)
+    weekly = weekly_series(spark, [seasonal(t, 5, rng) for t in range(WEEKS)])
+    holidays = spark.createDataFrame([], "holiday string, ds date, lower_window int, upper_window int")
+    out = additive.additive_forecast(additive.additive_inputs(weekly, additive.holiday_calendar(holidays))).cache()
+    rows = out.collect()
+    inside = sum(1 for r in rows if r.forecast_lower <= r.actual <= r.forecast_upper)
+    got = evaluation.interval_coverage(out).first()
+    assert (got.n_test, got.n_inside) == (len(rows), inside)
+    assert got.coverage == pytest.approx(inside / len(rows))
+    assert got.coverage > 0.8
