@@ -47,6 +47,9 @@ def _insert_new(spark: SparkSession, rows: DataFrame, path: str, key: str, parti
     stored = _stored(spark, path)
     if stored is not None:
         rows = rows.join(stored.select(key), key, "left_anti")
+    if partition_by:
+        # One file per partition value and batch instead of one per task and value.
+        rows = rows.repartition(partition_by)
     writer = rows.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -87,7 +90,7 @@ def merge_weekly_batch(spark: SparkSession, batch: DataFrame, out_dir: str) -> N
     ).distinct()
     in_scope = fact.join(touched, "order_week", "left_semi").select(*cleaning.FACT_COLUMNS)
     weekly = demand.weekly_demand(in_scope, products)
-    (weekly.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (weekly.repartition("week_start").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("week_start").parquet(weekly_path))
     lines.unpersist()
 
