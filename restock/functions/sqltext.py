@@ -1,4 +1,4 @@
-"""Pieces of DuckDB SQL text for the reference queries the tests compare against.
+"""Pieces of DuckDB SQL text for the oracle queries the tests compare against.
 
 DuckDB divides decimals in floating point, so exact rounding of a ratio is written
 with integer arithmetic here: round(n / d) half away from zero is

@@ -1,4 +1,4 @@
-"""Cleaning, rollups and business queries against their DuckDB reference SQL."""
+"""Cleaning, rollups and business queries against their DuckDB oracle SQL."""
 
 import pytest
 
@@ -32,12 +32,12 @@ CASES = [
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name, sql):
+def test_matches_oracle_sql_on_odd_rows(spark, odd_dir, duck_odd, name, sql):
     result = getattr(from_dir, name)(spark, odd_dir)
     assert_same_rows(result, duck_odd.sql(sql))
 
 
 @pytest.mark.parametrize("name,sql", CASES[4:13], ids=[c[0] for c in CASES[4:13]])
-def test_matches_reference_sql_at_small_scale(spark, sf001_dir, duck_sf001, name, sql):
+def test_matches_oracle_sql_at_small_scale(spark, sf001_dir, duck_sf001, name, sql):
     result = getattr(from_dir, name)(spark, sf001_dir)
     assert_same_rows(result, duck_sf001.sql(sql))

@@ -1,4 +1,4 @@
-"""Features, splits, stand-in forecasts, metrics, policy, impact and reports against reference SQL."""
+"""Features, splits, stand-in forecasts, metrics, policy, impact and reports against DuckDB oracle SQL."""
 
 import pytest
 
@@ -40,12 +40,12 @@ CASES = [(g, features.FEATURE_GROUP_SQL[g]) for g in features.FEATURE_GROUPS] +
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_at_small_scale(spark, sf001_dir, duck_sf001, name, sql):
+def test_matches_oracle_sql_at_small_scale(spark, sf001_dir, duck_sf001, name, sql):
     result = getattr(from_dir, name)(spark, sf001_dir)
     assert_same_rows(result, duck_sf001.sql(sql), digits=5)
 
 
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd_dir, duck_odd, name, sql):
+def test_matches_oracle_sql_on_odd_rows(spark, odd_dir, duck_odd, name, sql):
     result = getattr(from_dir, name)(spark, odd_dir)
     assert_same_rows(result, duck_odd.sql(sql), digits=5)
