@@ -1,8 +1,11 @@
 """Every query as a function of (spark, data_dir).
 
 ``data_dir`` holds the input tables as ``<name>.parquet``: order_lines,
-order_line_batch, product_catalog and holiday_dates. Each function returns a
-lazy DataFrame over the whole tables.
+order_line_batch, product_catalog and holiday_dates. Every function works over
+the whole tables. Single-branch queries return a lazy DataFrame; runs that read
+weekly demand from many branches checkpoint it first, model queries fit their
+model when called, and job functions run their job (writing under a fresh
+folder of the session's work root) and return what it reports.
 """
 
 from __future__ import annotations
