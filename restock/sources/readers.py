@@ -21,21 +21,27 @@ def _file_columns(spark: SparkSession, path: str, fmt: str) -> list[str]:
     return reader.format(fmt).load(path).columns
 
 
-def read_with_schema(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet") -> DataFrame:
-    """Read ``path`` by column name with a declared schema; a missing column is an error."""
+def read_with_schema(spark: SparkSession, path: str, schema: StructType, fmt: str = "parquet",
+                     csv_options: dict | None = None) -> DataFrame:
+    """Read ``path`` by column name with a declared schema; a missing column is an error.
+
+    CSV needs a header row; ``csv_options`` passes the file's conventions (null
+    marker, timestamp layout) to Spark's CSV reader.
+    """
     present = set(_file_columns(spark, path, fmt))
     missing = [f.name for f in schema.fields if f.name not in present]
     if missing:
         raise MissingColumnsError(f"{path} lacks columns {missing}")
     reader = spark.read.schema(schema)
     if fmt == "csv":
-        reader = reader.option("header", True).option("enforceSchema", False)
+        reader = reader.options(header=True, enforceSchema=False, **(csv_options or {}))
     return reader.format(fmt).load(path).select(*[f.name for f in schema.fields])
 
 
-def read_raw_order_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_raw_order_lines(spark: SparkSession, path: str, fmt: str = "parquet",
+                         csv_options: dict | None = None) -> DataFrame:
     """Order lines exactly as delivered, dates still as text."""
-    return read_with_schema(spark, path, ORDER_LINE_SCHEMA, fmt)
+    return read_with_schema(spark, path, ORDER_LINE_SCHEMA, fmt, csv_options)
 
 
 def parse_order_dates(raw: DataFrame) -> DataFrame:
@@ -45,9 +51,10 @@ def parse_order_dates(raw: DataFrame) -> DataFrame:
     )
 
 
-def scan_order_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def scan_order_lines(spark: SparkSession, path: str, fmt: str = "parquet",
+                     csv_options: dict | None = None) -> DataFrame:
     """Read raw order lines with their declared schema and parse both dates."""
-    return parse_order_dates(read_raw_order_lines(spark, path, fmt))
+    return parse_order_dates(read_raw_order_lines(spark, path, fmt, csv_options))
 
 
 def read_product_catalog(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
