@@ -75,14 +75,25 @@ def holt_winters_path(y: np.ndarray, m: int, horizon: int,
     return level[best] + steps * trend[best] + seasonal
 
 
+# Rows whose least-squares line starts the trend-only smoothing.
+HOLT_START_ROWS = 13
+
+
 def holt_linear_path(y: np.ndarray, horizon: int, alphas=ALPHAS, betas=BETAS) -> np.ndarray:
-    """Holt's linear trend smoothing fitted on ``y`` (length >= 2), forecasting ``horizon`` steps."""
+    """Holt's linear trend smoothing fitted on ``y`` (length >= 2), forecasting ``horizon`` steps.
+
+    Level and trend start from a least-squares line through the first rows rather
+    than the first difference, which on weekly counts is mostly noise and would be
+    extrapolated over the whole test span.
+    """
     grid = np.array(list(itertools.product(alphas, betas)))
     a, b = grid[:, 0], grid[:, 1]
-    level = np.full(len(grid), y[0])
-    trend = np.full(len(grid), y[1] - y[0])
+    k = min(len(y), HOLT_START_ROWS)
+    slope, intercept = np.polyfit(np.arange(k, dtype=float), y[:k], 1)
+    level = np.full(len(grid), intercept - slope)
+    trend = np.full(len(grid), slope)
     sse = np.zeros(len(grid))
-    for t in range(1, len(y)):
+    for t in range(len(y)):
         pred = level + trend
         sse += (y[t] - pred) ** 2
         new_level = a * y[t] + (1 - a) * (level + trend)
