@@ -49,9 +49,10 @@ def phrase_places(tokens: Column, phrase: str) -> Column:
 
 
 def template_words(session, templates: dict[str, str]) -> DataFrame:
-    """(label, size, needed, word): the distinct words of each template."""
-    rows = session.createDataFrame(list(templates.items()), "template string, label string")
-    sets = rows.select("label", F.array_distinct(words(F.col("template"))).alias("set"), F.monotonically_increasing_id().alias("template"))
+    """(template, label, size, word): the distinct words of each template, one row each."""
+    notices = [F.struct(F.lit(t).alias("template"), F.lit(label).alias("label")) for t, label in templates.items()]
+    rows = session.range(1, numPartitions=1).select(F.inline(F.array(*notices)))
+    sets = rows.select("template", "label", F.array_distinct(words(F.col("template"))).alias("set"))
     return sets.where(F.size("set") > 0).select("template", "label", F.size("set").alias("size"), F.explode("set").alias("word"))
 
 
