@@ -151,11 +151,12 @@ def surprise(text: Column, model: PerplexityModel, session) -> Column:
 
 def language_limits(scored: DataFrame) -> DataFrame:
     """Highest surprise that is kept, per language label; the row without a label is for all others."""
-    # Rounded scores have few distinct values, so exact quartiles take little memory.
-    quartiles = F.percentile("surprise", F.array(F.lit(0.25), F.lit(0.75)))
+    # Rounded scores have few distinct values, so their counts are small and give exact quartiles.
+    quartiles = F.percentile("surprise", F.array(F.lit(0.25), F.lit(0.75)), F.col("n"))
     limit = (F.col("q")[1] + FENCE * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.005))).alias("limit")
-    rows = scored.where("surprise is not null").withColumn("known", F.coalesce("lang", F.lit("")))
-    own = rows.groupBy("known").agg(quartiles.alias("q"), F.count("*").alias("n"))
+    rows = (scored.where("surprise is not null").groupBy(F.coalesce("lang", F.lit("")).alias("known"), "surprise")
+            .agg(F.count("*").alias("n")).checkpoint())
+    own = rows.groupBy("known").agg(quartiles.alias("q"), F.sum("n").alias("n"))
     rest = rows.agg(quartiles.alias("q")).select(F.lit(None).cast("string").alias("known"), limit)
     return own.orderBy(F.desc("n"), "known").limit(MAX_LANGUAGES).select("known", limit).unionByName(rest)
 
