@@ -182,4 +182,5 @@ def quality_classifier(docs: DataFrame, trusted: DataFrame) -> DataFrame:
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents labelled good and not toxic."""
     good = labels.where("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id")
-    return docs.select("doc_id", "text").join(good, "doc_id", "left_semi")
+    # Labels may grow with the documents, so both are dealt out by id, at every size.
+    return docs.select("doc_id", "text").join(good.hint("merge"), "doc_id", "left_semi")
