@@ -25,9 +25,9 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters whose pieces are encoded together.
-BLOCK = 1 << 22
+BLOCK = 1 << 20
 #: Pieces whose ids an encoder remembers; beyond that it starts anew.
-REMEMBERED = 1 << 19
+REMEMBERED = 1 << 18
 NONE = np.iinfo(np.int64).max
 
 
@@ -41,6 +41,14 @@ def read_ranks(path: str) -> list[bytes]:
     return [tokens[i] for i in range(len(tokens))]
 
 
+class Numbering(dict):
+    """Numbers its keys in the order in which they are first asked for."""
+
+    def __missing__(self, key: str) -> int:
+        self[key] = number = len(self)
+        return number
+
+
 class Encoder:
     """Encodes texts with one vocabulary."""
 
@@ -60,7 +68,7 @@ class Encoder:
         self._forget()
 
     def _forget(self) -> None:
-        self.number: dict[str, int] = {}
+        self.number = Numbering()
         self.known = self.starts = self.counts = np.zeros(0, np.int64)
 
     def _learn(self) -> None:
@@ -117,12 +125,13 @@ class Encoder:
 
     @staticmethod
     def _set(tree: np.ndarray, rows: np.ndarray, at: np.ndarray, value: np.ndarray, width: int) -> None:
+        flat, root = tree.reshape(-1), rows * (2 * width)
         node = at + width
-        tree[rows, node] = value
+        flat[root + node] = value
         while node[0] > 1:
-            value = np.minimum(value, tree[rows, node ^ 1])
+            value = np.minimum(value, flat[root + (node ^ 1)])
             node = node >> 1
-            tree[rows, node] = value
+            flat[root + node] = value
 
     def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids of all pieces in one array, with each piece's start and number of ids."""
@@ -157,20 +166,18 @@ class Encoder:
                 last += 1
             if len(self.number) > REMEMBERED:
                 self._forget()
-            number = self.number
-            order, pieces_of = [], []
+            orders = []
             for text in texts[first:last]:
-                before = len(order)
-                order.extend([number.setdefault(p, len(number)) for p in self.pattern.findall(text)])
-                pieces_of.append(len(order) - before)
+                pieces = self.pattern.findall(text)
+                orders.append(np.fromiter(map(self.number.__getitem__, pieces), np.int64, len(pieces)))
             self._learn()
-            order = np.array(order, np.int64)
+            order = np.concatenate(orders)
             each = self.counts[order]
             past = np.cumsum(each)
             total = int(past[-1]) if len(past) else 0
             ids.append(self.known[np.repeat(self.starts[order] - (past - each), each) + np.arange(total)].astype(np.int32))
             past = np.concatenate([[0], past])
-            ends.extend((ends[-1] + past[np.cumsum(pieces_of)]).tolist())
+            ends.extend((ends[-1] + past[np.cumsum([len(o) for o in orders])]).tolist())
             first = last
         return np.concatenate(ids) if ids else np.zeros(0, np.int32), np.array(ends, np.int64)
 
@@ -187,8 +194,8 @@ def encode(text: Column, tokens: list[bytes], session: SparkSession) -> Column:
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(shared.value)
-        for batch in batches:
-            ids, ends = encoder.encode_batch([t or "" for t in batch.to_pylist()])
+        for part in batches:
+            ids, ends = encoder.encode_batch([t or "" for t in part.to_pylist()])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
     return encoded(text)
@@ -196,11 +203,17 @@ def encode(text: Column, tokens: list[bytes], session: SparkSession) -> Column:
 
 def decode(ids: Column, tokens: list[bytes], session: SparkSession) -> Column:
     """The bytes that a list of token ids stands for."""
-    shared = session.sparkContext.broadcast(tuple(tokens))
+    shared = session.sparkContext.broadcast(tokens)
 
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        vocabulary = pa.array(shared.value, pa.binary())
         for batch in batches:
-            yield pa.array([b"".join(map(shared.value.__getitem__, row.as_py() or ())) for row in batch], pa.binary())
+            # Taken in a row, the tokens' bytes lie side by side; only the rows' ends are new.
+            taken = vocabulary.take(batch.flatten())
+            ends = np.concatenate([[0], np.cumsum(batch.value_lengths().fill_null(0))])
+            starts = np.frombuffer(taken.buffers()[1], np.int32, len(taken) + 1) if len(taken) else np.zeros(1, np.int32)
+            rows = pa.py_buffer(starts[ends.astype(np.int64)].astype(np.int32))
+            yield pa.BinaryArray.from_buffers(pa.binary(), len(batch), [None, rows, taken.buffers()[2] or pa.py_buffer(b"")])
 
     return decoded(ids)
