@@ -28,6 +28,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 BLOCK = 1 << 20
 #: Pieces whose ids an encoder remembers; beyond that it starts anew.
 REMEMBERED = 1 << 18
+#: Rows that are encoded or decoded at once.
+ROWS = 256
 NONE = np.iinfo(np.int64).max
 
 
@@ -182,6 +184,13 @@ class Encoder:
         return np.concatenate(ids) if ids else np.zeros(0, np.int32), np.array(ends, np.int64)
 
 
+def _slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The rows of all batches, few at a time, so that results stay small next to the input."""
+    for batch in batches:
+        for start in range(0, len(batch), ROWS):
+            yield batch.slice(start, ROWS)
+
+
 @lru_cache(maxsize=2)
 def _encoder(tokens: tuple[bytes, ...]) -> Encoder:
     return Encoder(list(tokens))
@@ -194,7 +203,7 @@ def encode(text: Column, tokens: list[bytes], session: SparkSession) -> Column:
     @F.arrow_udf("array<int>")
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(shared.value)
-        for part in batches:
+        for part in _slices(batches):
             ids, ends = encoder.encode_batch([t or "" for t in part.to_pylist()])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))
 
@@ -208,7 +217,7 @@ def decode(ids: Column, tokens: list[bytes], session: SparkSession) -> Column:
     @F.arrow_udf("binary")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         vocabulary = pa.array(shared.value, pa.binary())
-        for batch in batches:
+        for batch in _slices(batches):
             # Taken in a row, the tokens' bytes lie side by side; only the rows' ends are new.
             taken = vocabulary.take(batch.flatten())
             ends = np.concatenate([[0], np.cumsum(batch.value_lengths().fill_null(0))])
