@@ -14,7 +14,7 @@ from pyspark.sql.types import DateType, DecimalType, DoubleType
 
 # A date text counts when it starts with a YYYY-MM-DD date, alone or followed by a
 # blank or 'T' and a time of day.
-DATE_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2})([ T].*)?$"
+DATE_TEXT_PATTERN = r"^(\d{4}-\d{2}-\d{2})([ T]\d{2}:\d{2}(:\d{2}(\.\d+)?)?)?$"
 
 
 def parse_date_text(col: Column | str) -> Column:

@@ -1,13 +1,12 @@
 """Flat report tables for dashboards: forecast views, cost heatmap, KPIs and chart data.
 
-Grids (week x category, category x region) are built with ``pivot`` over the
-distinct category or region values, which are few and bounded by the product
-master, then unpivoted back into long form with zeros for empty cells.
+Grids (week x category, category x region) pair the distinct keys of the grouped
+sums, which are few, and show zero for pairs without rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType
 
@@ -112,23 +111,25 @@ def view_model_accuracy(summary: DataFrame) -> DataFrame:
     )
 
 
-def _distinct_values(df: DataFrame, column: str) -> list:
-    """The few distinct values of a bounded column (categories, regions), sorted."""
-    return [r[0] for r in df.select(column).where(F.col(column).isNotNull()).distinct().orderBy(column).collect()]
+def _full_grid(df: DataFrame, row_key: str, col_key: str, value: str, out: str) -> DataFrame:
+    """Sums for every pair of a row and a column key that occur anywhere, 0 where a pair has no rows.
 
-
-def _full_grid(df: DataFrame, row_key: str, col_key: str, value: str, out: str, agg) -> DataFrame:
-    values = _distinct_values(df, col_key)
-    if not values:
-        return df.select(F.col(row_key), F.col(col_key), F.lit(None).alias(out)).limit(0)
-    wide = df.groupBy(row_key).pivot(col_key, values).agg(agg(value)).fillna(0)
-    names = [c for c in wide.columns if c != row_key]
-    return wide.unpivot(row_key, [F.col(f"`{c}`") for c in names], col_key, out)
+    A pair whose values are all NULL stays NULL. Keys are compared exactly, so
+    spellings that differ in case are separate keys.
+    """
+    sums = df.groupBy(row_key, col_key).agg(F.sum(value).alias(out)).withColumn("_present", F.lit(True))
+    # Both keys are bounded (weeks, categories, regions), and so is the table of their pairs.
+    whole = Window.partitionBy(F.lit(0))
+    pairs = (sums.select(F.col(row_key).alias("_row"), F.collect_set(col_key).over(whole).alias("_all"))
+             .select("_row", F.explode("_all").alias("_col")).distinct())
+    return pairs.join(sums, F.col("_row").eqNullSafe(F.col(row_key)) & (F.col("_col") == F.col(col_key)), "left").select(
+        F.col("_row").alias(row_key), F.col("_col").alias(col_key),
+        F.when(F.col("_present"), F.col(out)).otherwise(0).alias(out))
 
 
 def category_demand_pivot(weekly: DataFrame) -> DataFrame:
     """Units for every week and category present anywhere, 0 where a category has none."""
-    grid = _full_grid(weekly, "week_start", "category", "total_quantity", "units", F.sum)
+    grid = _full_grid(weekly, "week_start", "category", "total_quantity", "units")
     return grid.select("week_start", "category", F.col("units").cast(LongType()))
 
 
@@ -141,7 +142,7 @@ def top_product_forecasts(view: DataFrame, top: DataFrame) -> DataFrame:
 
 def overstock_pivot(heatmap: DataFrame) -> DataFrame:
     """Baseline overstock cost in thousands on the full category x region grid."""
-    grid = _full_grid(heatmap, "category", "region", "total_overstock_cost_baseline", "_v", F.sum)
+    grid = _full_grid(heatmap, "category", "region", "total_overstock_cost_baseline", "_v")
     return grid.select("category", "region", (F.col("_v").cast(DoubleType()) / 1000.0).alias("overstock_k"))
 
 

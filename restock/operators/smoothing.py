@@ -49,15 +49,17 @@ def holt_winters_path(y: np.ndarray, m: int, horizon: int,
                       alphas=ALPHAS, betas=BETAS, gammas=GAMMAS) -> np.ndarray:
     """Additive Holt-Winters fitted on ``y`` (length >= 2m), forecasting ``horizon`` steps.
 
-    Level and trend start from the means of the first two seasons, the season
-    from the first season's deviations from its mean.
+    The trend starts from the means of the first two seasons, the season from the
+    first season's deviations from that trend line, and the level at the line's end.
     """
     grid = np.array(list(itertools.product(alphas, betas, gammas)))
     a, b, g = grid[:, 0], grid[:, 1], grid[:, 2]
     first, second = y[:m].mean(), y[m : 2 * m].mean()
-    level = np.full(len(grid), first)
-    trend = np.full(len(grid), (second - first) / m)
-    season = np.tile(y[:m] - first, (len(grid), 1))
+    slope = (second - first) / m
+    line = first + slope * (np.arange(m) - (m - 1) / 2)
+    level = np.full(len(grid), line[-1])
+    trend = np.full(len(grid), slope)
+    season = np.tile(y[:m] - line, (len(grid), 1))
     sse = np.zeros(len(grid))
     for t in range(m, len(y)):
         idx = t % m

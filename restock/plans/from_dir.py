@@ -11,6 +11,7 @@ folder of the session's work root) and return what it reports.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from restock.operators import (
     additive,
@@ -119,11 +120,9 @@ def top_products_by_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def analysis_query_by_label(spark: SparkSession, data_dir: str, label: str = analysis.QUERY_LABELS[0]) -> DataFrame:
-    """Run the business query named by ``label`` (the first one by default)."""
+    """Run the business query named by ``label`` (the first one by default); an unknown label has no rows."""
     result = analysis.analysis_query_by_label(DemandTables(spark, data_dir).as_dict(), label)
-    if result is None:
-        raise KeyError(f"unknown query label {label!r}")
-    return result
+    return spark.createDataFrame([], StructType([])) if result is None else result
 
 
 def _standins(spark: SparkSession, data_dir: str):
@@ -425,5 +424,5 @@ def dashboard_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def additive_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Share of each top-product series' test weeks inside the additive model's 95% interval."""
-    return evaluation.interval_coverage(_models(spark, data_dir).additive_top)
+    """Share of each series' test weeks inside the additive model's 95% interval."""
+    return evaluation.interval_coverage(_models(spark, data_dir).additive_all)

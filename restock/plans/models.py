@@ -1,8 +1,8 @@
 """The four forecasters over one set of weekly demand, and their comparison.
 
 Naive and Holt-Winters run per series on the per-series split; the boosted trees
-are one global model on a global cutoff week; the additive model runs per series
-for the top products by units. Metrics stack by column name and summarise per
+are one global model on a global cutoff week; the additive model runs per series,
+and its backtest of its own reports the top products by units. Metrics stack by column name and summarise per
 model and per category.
 """
 
@@ -67,21 +67,29 @@ class ModelRun:
     def additive_for(self, weekly: DataFrame) -> DataFrame:
         return additive.additive_forecast(additive.additive_inputs(weekly, self.holiday_weeks))
 
+    @cached_property
+    def additive_all(self) -> DataFrame:
+        return self.additive_for(self.t.weekly)
+
     @cached_property
     def additive_top(self) -> DataFrame:
         top = analysis.top_products_by_volume(self.t.weekly, self.top_n).select("product_id")
         return self.additive_for(self.t.weekly.join(top, "product_id", "left_semi"))
 
+    def _additive_metrics(self, forecasts: DataFrame) -> DataFrame:
+        return evaluation.forecast_metrics(forecasts.drop("forecast_lower", "forecast_upper", "trend",
+                                                          "yearly", "holidays"), self.categories)
+
     @cached_property
     def additive_metrics(self) -> DataFrame:
-        return evaluation.forecast_metrics(self.additive_top.drop("forecast_lower", "forecast_upper", "trend",
-                                                                  "yearly", "holidays"), self.categories)
+        """Metric rows of the top products alone."""
+        return self._additive_metrics(self.additive_top)
 
     @cached_property
     def all_metrics(self) -> DataFrame:
         """Per-series metric rows of every model (the smoothing method dropped)."""
         return evaluation.union_model_results(
-            self.baseline_metrics.drop("method"), self.tree_metrics, self.additive_metrics
+            self.baseline_metrics.drop("method"), self.tree_metrics, self._additive_metrics(self.additive_all)
         )
 
     @cached_property
