@@ -39,11 +39,6 @@ def global_rank(df: DataFrame, group: list[str], order: list[str], rank_col: str
     )
 
 
-def dense_codes(values: DataFrame, column: str, code_col: str) -> DataFrame:
-    """(value, code): zero-based code of each distinct non-NULL value in sorted order."""
-    return sorted_codes(values, {column: code_col})[column]
-
-
 def sorted_codes(values: DataFrame, columns: dict[str, str]) -> dict[str, DataFrame]:
     """Codes for several text columns at once: one stacked distinct set, one ranking pass."""
     stacked = values.select(
@@ -60,18 +55,14 @@ def sorted_codes(values: DataFrame, columns: dict[str, str]) -> dict[str, DataFr
 def grouped_mean_median(df: DataFrame, group: list[str], value: str) -> DataFrame:
     """Per group, over non-NULL ``value``: count ``_n``, mean ``_mean`` and exact median ``_median``.
 
-    The median is the middle value, or the mean of the two middle values.
+    The median is the middle value, or the mean of the two middle values. A hash of
+    the whole row orders equal values, so many ties still spread over partitions.
     """
-    vals = df.select(*group, value).where(F.col(value).isNotNull())
-    ranked = global_rank(vals, group, [value])
+    vals = df.where(F.col(value).isNotNull()).select(*group, value, F.xxhash64(*df.columns).alias("_tie"))
+    ranked = global_rank(vals, group, [value, "_tie"])
     lo = F.floor((F.col("_group_n") - 1) / 2)
     hi = F.ceil((F.col("_group_n") - 1) / 2)
     middle = F.when((F.col("_rank") == lo) | (F.col("_rank") == hi), F.col(value))
     return ranked.groupBy(*group).agg(
         F.count(F.lit(1)).alias("_n"), F.avg(value).alias("_mean"), F.avg(middle).alias("_median")
     )
-
-
-def exact_median(df: DataFrame, group: list[str], value: str, out: str) -> DataFrame:
-    """Exact median of non-NULL ``value`` per group."""
-    return grouped_mean_median(df, group, value).select(*group, F.col("_median").alias(out))

@@ -99,10 +99,6 @@ def monthly_demand(fact: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def series_window(keys=SERIES_KEYS, order: str = "week_start") -> Window:
-    return Window.partitionBy(*keys).orderBy(order)
-
-
 def spread_series(rows: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """Hash-partition rows by series into a fixed number of partitions for a grouped map.
 

@@ -13,6 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from restock.config import DEFAULTS
 from restock.operators import additive, analysis, baselines, boosting, evaluation, smoothing
 from restock.plans.tables import DemandTables
 
@@ -21,10 +22,11 @@ class ModelRun:
     """Lazy frames of a full model comparison; the tree model is fitted on first use."""
 
     def __init__(self, tables: DemandTables, tree_params: boosting.TreeParams = boosting.TreeParams(),
-                 top_products: int = 20, materialize: bool = True):
+                 top_products: int = 20, materialize: bool = True, train_frac: float = DEFAULTS.train_frac):
         self.t = tables.materialized() if materialize else tables
         self.tree_params = tree_params
         self.top_n = top_products
+        self.train_frac = train_frac
 
     @cached_property
     def categories(self) -> DataFrame:
@@ -32,11 +34,11 @@ class ModelRun:
 
     @cached_property
     def naive(self) -> DataFrame:
-        return baselines.naive_holdout(self.t.weekly).withColumn("method", F.lit("naive"))
+        return baselines.naive_holdout(self.t.weekly, train_frac=self.train_frac).withColumn("method", F.lit("naive"))
 
     @cached_property
     def holt_winters(self) -> DataFrame:
-        return smoothing.holt_winters_forecast(self.t.weekly)
+        return smoothing.holt_winters_forecast(self.t.weekly, train_frac=self.train_frac)
 
     @cached_property
     def baseline_metrics(self) -> DataFrame:
@@ -46,7 +48,7 @@ class ModelRun:
     @cached_property
     def tree_fit(self) -> boosting.TreeFit:
         rows = boosting.model_rows(boosting.model_inputs(self.t.weekly))
-        return boosting.fit_global_model(rows, params=self.tree_params)
+        return boosting.fit_global_model(rows, self.train_frac, params=self.tree_params)
 
     @cached_property
     def trees(self) -> DataFrame:
@@ -65,7 +67,8 @@ class ModelRun:
         return additive.holiday_calendar(self.t.holidays)
 
     def additive_for(self, weekly: DataFrame) -> DataFrame:
-        return additive.additive_forecast(additive.additive_inputs(weekly, self.holiday_weeks))
+        return additive.additive_forecast(additive.additive_inputs(weekly, self.holiday_weeks,
+                                                                   train_frac=self.train_frac))
 
     @cached_property
     def additive_all(self) -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from restock.config import DEFAULTS
 from restock.operators import boosting, demand, evaluation, impact, inventory, reports
 from restock.operators.baselines import HOLT_WINTERS
 from restock.operators.evaluation import BOOSTED_TREES
@@ -28,7 +29,8 @@ def _write(spark: SparkSession, out_dir: str, name: str, build) -> DataFrame:
 
 
 def model_comparison_job(spark: SparkSession, data_dir: str, out_dir: str, weekly: DataFrame | None = None,
-                         tree_params: boosting.TreeParams = boosting.TreeParams()) -> tuple[ModelRun, DataFrame]:
+                         tree_params: boosting.TreeParams = boosting.TreeParams(),
+                         train_frac: float = DEFAULTS.train_frac) -> tuple[ModelRun, DataFrame]:
     """Backtest all four forecasters per series, stack and summarise their metrics, save all.
 
     Returns the model run (for its forecasts) and the saved per-model summary.
@@ -36,8 +38,9 @@ def model_comparison_job(spark: SparkSession, data_dir: str, out_dir: str, weekl
     tables = DemandTables(spark, data_dir)
     if weekly is not None:
         tables.with_weekly(weekly)
-    run = ModelRun(tables, tree_params, materialize=weekly is None)
-    _write(spark, out_dir, "baseline_backtest", lambda: run.baseline_metrics)
+    run = ModelRun(tables, tree_params, materialize=weekly is None, train_frac=train_frac)
+    # The stacked metrics read the saved rows, so no series is smoothed twice.
+    run.baseline_metrics = _write(spark, out_dir, "baseline_backtest", lambda: run.baseline_metrics)
     metrics = _write(spark, out_dir, "model_metrics", lambda: run.all_metrics)
     _write(spark, out_dir, "pooled_tree_metrics", lambda: run.tree_pooled)
     _write(spark, out_dir, "model_category_breakdown", lambda: evaluation.model_category_breakdown(metrics))
@@ -60,9 +63,14 @@ def dashboard_export_job(spark: SparkSession, out_dir: str, weekly: DataFrame, t
 
 
 def planning_run_job(spark: SparkSession, data_dir: str, out_dir: str,
-                     tree_params: boosting.TreeParams = boosting.TreeParams()) -> dict[str, DataFrame]:
+                     tree_params: boosting.TreeParams = boosting.TreeParams(),
+                     train_frac: float = DEFAULTS.train_frac,
+                     service_level: float = DEFAULTS.service_level) -> dict[str, DataFrame]:
     """Load and roll up, build features, compare models, size both policies, price them, export.
 
+    ``train_frac`` is the share of history every model learns from; ``service_level`` is
+    the chance of no stockout that safety stock is sized for. Use a new ``out_dir`` when
+    either changes, since finished stages are reused as written.
     Returns the saved outputs by name; 'view_kpis' holds the headline answer.
     """
     lines_path = readers.table_path(data_dir, "order_lines")
@@ -76,7 +84,7 @@ def planning_run_job(spark: SparkSession, data_dir: str, out_dir: str,
     trees = _write(spark, out_dir, "tree_forecasts", lambda: run.trees)
     policies = _write(spark, out_dir, "inventory_policy", lambda: inventory.inventory_policy(
         inventory.policy_inputs(metrics.where(F.col("model").isin(HOLT_WINTERS, BOOSTED_TREES)),
-                                demand.series_demand_stats(weekly), catalog)))
+                                demand.series_demand_stats(weekly), catalog), service_level))
     detail = _write(spark, out_dir, "impact_by_series",
                     lambda: impact.impact_by_series(policies, catalog, HOLT_WINTERS, BOOSTED_TREES))
     totals = _write(spark, out_dir, "impact_summary",

@@ -10,9 +10,9 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from restock.operators import cleaning, demand
+from restock.operators import cleaning, demand, inventory
 from restock.sources import readers
-from restock.sources.storage import ensure_checkpoint_dir
+from restock.sources.storage import ensure_checkpoint_dir, exists
 
 
 class DemandTables:
@@ -56,7 +56,11 @@ class DemandTables:
 
     @cached_property
     def catalog(self) -> DataFrame:
-        return readers.read_product_catalog(self.spark, self.path("product_catalog"))
+        """The product master, or the product dimension where the folder has none."""
+        path = self.path("product_catalog")
+        if not exists(self.spark, path):
+            return inventory.catalog_from_products(self.products)
+        return readers.read_product_catalog(self.spark, path)
 
     @cached_property
     def holidays(self) -> DataFrame:

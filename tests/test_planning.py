@@ -1,13 +1,16 @@
 """End-to-end jobs: written detail reconciles with returned totals; the planning run is coherent."""
 
+import os
 import tempfile
 
 import pytest
 from pyspark.sql import functions as F
 
+from restock.operators import inventory
 from restock.operators.baselines import HOLT_WINTERS
 from restock.operators.evaluation import BOOSTED_TREES
 from restock.plans import jobs, planning
+from restock.plans.tables import DemandTables
 from restock.sources import readers
 
 
@@ -25,7 +28,7 @@ def test_naive_impact_detail_sums_to_summary(spark, odd_dir):
 
 def test_planning_run_outputs(spark, odd_dir):
     out = tempfile.mkdtemp(prefix="plan-")
-    result = planning.planning_run_job(spark, odd_dir, out)
+    result = planning.planning_run_job(spark, odd_dir, out, service_level=0.99)
     models = {r.model for r in result["model_summary"].collect()}
     assert {"Naive", HOLT_WINTERS, BOOSTED_TREES, "Additive model"} <= models
     kpis = {r.kpi: r.value for r in result["view_kpis"].collect()}
@@ -38,5 +41,18 @@ def test_planning_run_outputs(spark, odd_dir):
                              "weekly_demand"}
     assert manifest["view_forecast_vs_actual"] == manifest["weekly_demand"]
     assert len(result["feature_matrix"].columns) == 41
-    again = planning.planning_run_job(spark, odd_dir, out)
+    # The stricter service level asked for holds more safety stock than the default on the same errors.
+    stock = F.sum("safety_stock_units")
+    default = inventory.inventory_policy(result["inventory_policy"])
+    assert result["inventory_policy"].agg(stock).first()[0] > default.agg(stock).first()[0]
+    again = planning.planning_run_job(spark, odd_dir, out, service_level=0.99)
     assert again["impact_summary"].first() == totals
+
+
+def test_catalog_defaults_to_the_product_dimension(spark, odd_dir):
+    folder = tempfile.mkdtemp(prefix="no-catalog-")
+    os.symlink(readers.table_path(odd_dir, "order_lines"), readers.table_path(folder, "order_lines"))
+    tables = DemandTables(spark, folder)
+    prices = ["product_id", "unit_price", "unit_cost"]
+    assert sorted(tables.catalog.select(*prices).collect()) == sorted(tables.products.select(*prices).collect())
+    assert tables.catalog.count() > 0
