@@ -96,6 +96,10 @@ def test_tree_model_beats_one_step_naive(spark):
     ahead = boosting.gbt_recursive_forecast(fit, frames, horizon=3).collect()
     assert sorted({r.step_ahead for r in ahead}) == [1, 2, 3] and len(ahead) == 24
     assert all(r.forecast_qty >= 0 for r in ahead)
+    # A steady product on sale for ten weeks is forecast near its own level.
+    young = weekly_series(spark, [140] * 10, product="P8", start=dt.date(2024, 10, 21))
+    level = boosting.gbt_recursive_forecast(fit, frames.unionByName(young), horizon=2).where("product_id = 'P8'").collect()
+    assert len(level) == 2 and all(115 < r.forecast_qty < 160 for r in level)
     imp = boosting.gbt_feature_importance(fit, spark).collect()
     assert len(imp) == len(boosting.MODEL_INPUTS) and imp[0].importance >= imp[-1].importance
 
