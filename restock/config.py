@@ -7,22 +7,9 @@ from dataclasses import dataclass, field
 
 @dataclass(frozen=True)
 class PlanningParams:
-    """Series layout, feature windows, split rules and stock-policy settings."""
+    """Training share and stock-policy settings."""
 
-    series_keys: tuple[str, ...] = ("product_id", "region")
-    target: str = "total_quantity"
-    time_col: str = "week_start"
-    lags: tuple[int, ...] = (1, 2, 4, 8, 12)
-    rolling_windows: tuple[int, ...] = (4, 8, 12)
-    slope_window: int = 8
     train_frac: float = 0.75
-    season_length: int = 52
-    min_weeks: int = 20
-    min_train_naive: int = 4
-    min_train_smoothing: int = 56
-    min_train_additive: int = 12
-    top_products_for_additive: int = 20
-    horizon_weeks: int = 12
     service_level: float = 0.95
     holding_rate: float = 0.20
     order_cost: float = 50.0

@@ -264,7 +264,8 @@ def savings_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_safety_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     run = _standins(spark, data_dir)
-    return reports.top_safety_stock(run.comparison, run.t.products)
+    # Weekly demand is saved and names every product, so the order lines aren't read again.
+    return reports.top_safety_stock(run.comparison, run.t.weekly.select("product_id", "product_name").distinct())
 
 
 def view_forecast_vs_actual(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -363,13 +364,15 @@ def load_insert_if_absent(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored weekly demand with the rows recomputed over the merged fact, written anew."""
     from restock.plans import jobs
-    from restock.sources.storage import write_parquet
+    from restock.sources.storage import ensure_checkpoint_dir, write_parquet
 
+    ensure_checkpoint_dir(spark)
     stored = DemandTables(spark, data_dir)
     batch = DemandTables(spark, data_dir, "order_line_batch")
     merged_fact = jobs.load_insert_if_absent(stored.fact, batch.fact, "order_item_id")
     merged_products = jobs.load_insert_if_absent(stored.products, batch.products, "product_id")
-    recomputed = demand.weekly_demand(merged_fact, merged_products)
+    # The merge reads it twice: for the keys it replaces and for the rows.
+    recomputed = demand.weekly_demand(merged_fact, merged_products).checkpoint()
     out = _run_dir(spark, "weekly-upsert")
     write_parquet(jobs.load_upsert(stored.weekly, recomputed, jobs.WEEKLY_KEYS), out, jobs.WEEKLY_KEYS)
     return spark.read.parquet(out)
