@@ -78,7 +78,7 @@ def planning_run_job(spark: SparkSession, data_dir: str, out_dir: str,
     jobs.demand_tables_job(spark, lines_path, load_dir)
     weekly = spark.read.parquet(f"{load_dir}/agg_weekly_demand")
     feature_matrix = jobs.feature_build_job(spark, f"{load_dir}/agg_weekly_demand", f"{out_dir}/feature_matrix")
-    run, summary = model_comparison_job(spark, data_dir, f"{out_dir}/models", weekly, tree_params)
+    run, summary = model_comparison_job(spark, data_dir, f"{out_dir}/models", weekly, tree_params, train_frac)
     metrics = spark.read.parquet(f"{out_dir}/models/model_metrics")
     catalog = run.t.catalog
     trees = _write(spark, out_dir, "tree_forecasts", lambda: run.trees)
