@@ -45,12 +45,14 @@ SMOOTHING_SCHEMA = StructType(
 )
 
 
-def holt_winters_path(y: np.ndarray, m: int, horizon: int,
-                      alphas=ALPHAS, betas=BETAS, gammas=GAMMAS) -> np.ndarray:
-    """Additive Holt-Winters fitted on ``y`` (length >= 2m), forecasting ``horizon`` steps.
-
-    The trend starts from the means of the first two seasons, the season from the
-    first season's deviations from that trend line, and the level at the line's end.
+def holt_winters_paths(y: np.ndarray, m: int, origins: list[int], horizon: int,
+                       alphas=ALPHAS, betas=BETAS, gammas=GAMMAS) -> list[np.ndarray]:
+    """Additive Holt-Winters forecasts of ``horizon`` steps from each origin, in ascending order.
+
+    An origin is the number of known rows, at least 2m; later rows don't affect its forecast,
+    and its smoothing weights are those with the lowest error so far. The trend starts from
+    the means of the first two seasons, the season from the first season's deviations from
+    that trend line, and the level at the line's end.
     """
     grid = np.array(list(itertools.product(alphas, betas, gammas)))
     a, b, g = grid[:, 0], grid[:, 1], grid[:, 2]
@@ -61,20 +63,27 @@ def holt_winters_path(y: np.ndarray, m: int, horizon: int,
     trend = np.full(len(grid), slope)
     season = np.tile(y[:m] - line, (len(grid), 1))
     sse = np.zeros(len(grid))
-    for t in range(m, len(y)):
-        idx = t % m
-        s_old = season[:, idx]
-        pred = level + trend + s_old
-        sse += (y[t] - pred) ** 2
-        new_level = a * (y[t] - s_old) + (1 - a) * (level + trend)
-        new_trend = b * (new_level - level) + (1 - b) * trend
-        season[:, idx] = g * (y[t] - level - trend) + (1 - g) * s_old
-        level, trend = new_level, new_trend
-    best = int(np.argmin(sse))
-    n = len(y)
     steps = np.arange(1, horizon + 1)
-    seasonal = season[best, (n + steps - 1) % m]
-    return level[best] + steps * trend[best] + seasonal
+    paths, known = [], m
+    for origin in origins:
+        for t in range(known, origin):
+            idx = t % m
+            s_old = season[:, idx]
+            pred = level + trend + s_old
+            sse += (y[t] - pred) ** 2
+            new_level = a * (y[t] - s_old) + (1 - a) * (level + trend)
+            new_trend = b * (new_level - level) + (1 - b) * trend
+            season[:, idx] = g * (y[t] - level - trend) + (1 - g) * s_old
+            level, trend = new_level, new_trend
+        known = origin
+        best = int(np.argmin(sse))
+        paths.append(level[best] + steps * trend[best] + season[best, (origin + steps - 1) % m])
+    return paths
+
+
+def holt_winters_path(y: np.ndarray, m: int, horizon: int) -> np.ndarray:
+    """Holt-Winters fitted on all of ``y`` (length >= 2m), forecasting ``horizon`` steps."""
+    return holt_winters_paths(y, m, [len(y)], horizon)[0]
 
 
 # Rows whose least-squares line starts the trend-only smoothing.

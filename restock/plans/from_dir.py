@@ -1,7 +1,7 @@
 """Every query as a function of (spark, data_dir).
 
 ``data_dir`` holds the input tables as ``<name>.parquet``: order_lines,
-order_line_batch, product_catalog and holiday_dates. Every function works over
+order_line_batch, product_catalog, holiday_dates and item_weeks. Every function works over
 the whole tables. Single-branch queries return a lazy DataFrame; runs that read
 weekly demand from many branches checkpoint it first, model queries fit their
 model when called, and job functions run their job (writing under a fresh
@@ -27,6 +27,8 @@ from restock.operators import (
     reports,
     smoothing,
     splits,
+    stock,
+    walk_forward,
 )
 from restock.plans.tables import DemandTables
 from restock.sources import readers
@@ -429,3 +431,27 @@ def dashboard_export_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def additive_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each series' test weeks inside the additive model's 95% interval."""
     return evaluation.interval_coverage(_models(spark, data_dir).additive_all)
+
+
+def order_line_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    from restock.plans import jobs
+
+    return jobs.order_line_audit_job(spark, readers.table_path(data_dir, "order_lines"), _run_dir(spark, "audit"))
+
+
+def stock_review_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to reorder now, and the yearly risk cost of the stock on hand, per warehouse item."""
+    weeks = readers.read_item_weeks(spark, readers.table_path(data_dir, "item_weeks"))
+    return stock.stock_review(weeks, DemandTables(spark, data_dir).catalog)
+
+
+def service_level_cost_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly cost of each service level per category, from order lines alone."""
+    tables = DemandTables(spark, data_dir)
+    return stock.service_level_costs(demand.series_demand_stats(tables.weekly), tables.products)
+
+
+def walk_forward_backtest_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of naive and Holt-Winters forecasts by weeks ahead, from four origins per item."""
+    weeks = readers.read_item_weeks(spark, readers.table_path(data_dir, "item_weeks"))
+    return walk_forward.errors_by_step(walk_forward.walk_forward_forecasts(weeks))

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from restock.functions.columns import week_start
-from restock.operators import cleaning, demand, features, impact, inventory
+from restock.operators import audit, cleaning, demand, features, impact, inventory
 from restock.sources import readers, storage
 
 LOAD_STAGES = ("dim_products", "dim_geography", "fact_order_lines", "agg_weekly_demand", "agg_monthly_sku")
@@ -168,6 +168,16 @@ def naive_impact_job(spark: SparkSession, lines_path: str, catalog_path: str, ou
     return impact.impact_summary(detail)
 
 
+def order_line_audit_job(spark: SparkSession, lines_path: str, out_dir: str) -> DataFrame:
+    """Write the rejected lines with their outcomes; return the totals of every outcome."""
+    raw = readers.read_raw_order_lines(spark, lines_path)
+    path = f"{out_dir}/rejected_lines"
+    if not storage.is_complete(spark, path):
+        storage.write_parquet(audit.rejected_lines(raw), path)
+    products = cleaning.dim_products(readers.parse_order_dates(raw))
+    return audit.order_line_audit(raw, spark.read.parquet(path), products)
+
+
 def _merge_ctes() -> str:
     from restock.operators.cleaning import cleaning_ctes
     from restock.operators.demand import DEMAND_CTES, demand_ctes

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from restock.functions.columns import parse_date_text
-from restock.sources.schemas import HOLIDAY_SCHEMA, ORDER_LINE_SCHEMA, PRODUCT_CATALOG_SCHEMA
+from restock.sources.schemas import HOLIDAY_SCHEMA, ITEM_WEEK_SCHEMA, ORDER_LINE_SCHEMA, PRODUCT_CATALOG_SCHEMA
 
 
 class MissingColumnsError(ValueError):
@@ -65,6 +65,10 @@ def read_holidays(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return read_with_schema(spark, path, HOLIDAY_SCHEMA, fmt)
 
 
+def read_item_weeks(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    return read_with_schema(spark, path, ITEM_WEEK_SCHEMA, fmt)
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of a named input table inside a data folder."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     DateType,
     DecimalType,
+    DoubleType,
     IntegerType,
     LongType,
     StringType,
@@ -78,3 +79,18 @@ HOLIDAY_SCHEMA = _struct(
         ("upper_window", IntegerType()),
     ]
 )
+
+# Weekly demand and closing stock per warehouse item, one row per item and week.
+ITEM_WEEK_SCHEMA = _struct(
+    [
+        ("item_id", LongType()),
+        ("week_start", DateType()),
+        ("product_id", StringType()),
+        ("region", StringType()),
+        ("category", StringType()),
+        ("total_quantity", LongType()),
+        ("avg_discount_rate", DoubleType()),
+        ("late_delivery_pct", DoubleType()),
+        ("closing_stock", LongType()),
+    ]
+)

@@ -34,7 +34,7 @@ def spark():
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
-    for name in ("order_lines", "order_line_batch", "product_catalog", "holiday_dates"):
+    for name in ("order_lines", "order_line_batch", "product_catalog", "holiday_dates", "item_weeks"):
         path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return con
