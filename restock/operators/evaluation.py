@@ -14,7 +14,7 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from restock.functions.columns import half_even
 from restock.functions.ranking import grouped_mean_median
-from restock.operators.baselines import HOLT_WINTERS, NAIVE
+from restock.operators.baselines import FORECAST_COLUMNS, HOLT_WINTERS, NAIVE
 from restock.operators.demand import SERIES_KEYS
 
 METRIC_COLUMNS = ("product_id", "region", "category", "model", "mape", "rmse", "residual_std",
@@ -62,6 +62,24 @@ def forecast_metrics(forecasts: DataFrame, categories: DataFrame, keys=SERIES_KE
     return m.join(categories, list(keys), "left").select(*cols[:4], *extra, *cols[4:])
 
 
+def shared_weeks(*forecasts: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    """All models' forecasts, stacked, of the weeks that every one of them covers.
+
+    Each table holds one model's forecasts, one row per series and week.
+    """
+    stacked = union_model_results(*[f.select(*FORECAST_COLUMNS) for f in forecasts])
+    models = F.count(F.lit(1)).over(Window.partitionBy(*keys, "week_start"))
+    return stacked.withColumn("_models", models).where(F.col("_models") == len(forecasts)).drop("_models")
+
+
+def comparison_coverage(weekly: DataFrame, metrics: DataFrame, keys=SERIES_KEYS) -> DataFrame:
+    """One row: series with demand, those that the metrics compare, and those left out."""
+    compared = metrics.select(*keys).distinct().withColumn("_compared", F.lit(1))
+    return weekly.select(*keys).distinct().join(compared, list(keys), "left").agg(
+        F.count(F.lit(1)).alias("series"), F.count("_compared").alias("compared"),
+        F.count_if(F.col("_compared").isNull()).alias("left_out"))
+
+
 def pooled_metrics(forecasts: DataFrame) -> DataFrame:
     """The same metrics over all test rows of each model; keys are 'ALL'.
 

@@ -90,39 +90,48 @@ def holt_winters_path(y: np.ndarray, m: int, horizon: int) -> np.ndarray:
 HOLT_START_ROWS = 13
 
 
-def holt_linear_path(y: np.ndarray, horizon: int, alphas=ALPHAS, betas=BETAS) -> np.ndarray:
-    """Holt's linear trend smoothing fitted on ``y`` (length >= 2), forecasting ``horizon`` steps.
+def holt_linear_paths(y: np.ndarray, origins: list[int], horizon: int, alphas=ALPHAS, betas=BETAS) -> list[np.ndarray]:
+    """Holt's linear trend forecasts of ``horizon`` steps from each origin, in ascending order.
 
-    Level and trend start from a least-squares line through the first rows rather
+    Level and trend start from a least-squares line through the first known rows rather
     than the first difference, which on weekly counts is mostly noise and would be
     extrapolated over the whole test span.
     """
     grid = np.array(list(itertools.product(alphas, betas)))
     a, b = grid[:, 0], grid[:, 1]
-    k = min(len(y), HOLT_START_ROWS)
+    k = min(origins[0], HOLT_START_ROWS)
     slope, intercept = np.polyfit(np.arange(k, dtype=float), y[:k], 1)
     level = np.full(len(grid), intercept - slope)
     trend = np.full(len(grid), slope)
     sse = np.zeros(len(grid))
-    for t in range(len(y)):
-        pred = level + trend
-        sse += (y[t] - pred) ** 2
-        new_level = a * y[t] + (1 - a) * (level + trend)
-        trend = b * (new_level - level) + (1 - b) * trend
-        level = new_level
-    best = int(np.argmin(sse))
-    return level[best] + np.arange(1, horizon + 1) * trend[best]
+    paths, known = [], 0
+    for origin in origins:
+        for t in range(known, origin):
+            pred = level + trend
+            sse += (y[t] - pred) ** 2
+            new_level = a * y[t] + (1 - a) * (level + trend)
+            trend = b * (new_level - level) + (1 - b) * trend
+            level = new_level
+        known = origin
+        best = int(np.argmin(sse))
+        paths.append(level[best] + np.arange(1, horizon + 1) * trend[best])
+    return paths
+
 
+def holt_linear_path(y: np.ndarray, horizon: int) -> np.ndarray:
+    """Trend-only smoothing fitted on all of ``y`` (length >= 2), forecasting ``horizon`` steps."""
+    return holt_linear_paths(y, [len(y)], horizon)[0]
 
-def _fit_series(pdf: pd.DataFrame, season_length: int, trend_only: bool) -> pd.DataFrame:
+
+def _fit_series(pdf: pd.DataFrame, season_length: int, trend_only: bool, one_step: bool) -> pd.DataFrame:
     pdf = pdf.sort_values("row_no")
     train_size = int(pdf["train_size"].iloc[0])
-    y = pdf["y"].to_numpy(dtype=float)
-    train, test = y[:train_size], pdf.iloc[train_size:]
+    y, test = pdf["y"].to_numpy(dtype=float), pdf.iloc[train_size:]
+    origins, horizon = (list(range(train_size, len(y))), 1) if one_step else ([train_size], len(test))
     if not trend_only and train_size >= 2 * season_length:
-        path, method = holt_winters_path(train, season_length, len(test)), "seasonal"
+        paths, method = holt_winters_paths(y, season_length, origins, horizon), "seasonal"
     else:
-        path, method = holt_linear_path(train, len(test)), "trend"
+        paths, method = holt_linear_paths(y, origins, horizon), "trend"
     return pd.DataFrame(
         {
             "product_id": test["product_id"].to_numpy(),
@@ -133,7 +142,7 @@ def _fit_series(pdf: pd.DataFrame, season_length: int, trend_only: bool) -> pd.D
             "step": np.arange(1, len(test) + 1, dtype="int32"),
             "train_size": np.full(len(test), train_size, dtype="int32"),
             "actual": test["y"].to_numpy(dtype="int64"),
-            "forecast": np.maximum(path, 0.0),
+            "forecast": np.maximum(np.concatenate(paths), 0.0),
         }
     )
 
@@ -147,9 +156,9 @@ def _smoothable(weekly: DataFrame, min_weeks: int, season_length: int, train_fra
     )
 
 
-def _grouped_fit(rows: DataFrame, season_length: int, trend_only: bool) -> DataFrame:
+def _grouped_fit(rows: DataFrame, season_length: int, trend_only: bool, one_step: bool = False) -> DataFrame:
     fitted = rows.groupBy(*SERIES_KEYS).applyInPandas(
-        lambda pdf: _fit_series(pdf, season_length, trend_only), SMOOTHING_SCHEMA
+        lambda pdf: _fit_series(pdf, season_length, trend_only, one_step), SMOOTHING_SCHEMA
     )
     return fitted.withColumn("week_start", F.to_date("week_start"))
 
@@ -168,6 +177,14 @@ def holt_winters_forecast(weekly: DataFrame, min_weeks: int = 20, season_length:
     return fitted.unionByName(flat)
 
 
+def holt_winters_one_step(weekly: DataFrame, min_weeks: int = 20, season_length: int = 52,
+                          train_frac: float = 0.75, min_train: int = 56,
+                          target: str = "total_quantity") -> DataFrame:
+    """Each test week of a long enough series forecast from all the weeks before it."""
+    rows = _smoothable(weekly, min_weeks, season_length, train_frac, min_train, target)
+    return _grouped_fit(rows, season_length, trend_only=False, one_step=True)
+
+
 def holt_linear_forecast(weekly: DataFrame, min_weeks: int = 20, season_length: int = 52,
                          train_frac: float = 0.75, min_train: int = 56,
                          target: str = "total_quantity") -> DataFrame:

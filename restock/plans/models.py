@@ -2,8 +2,8 @@
 
 Naive and Holt-Winters run per series on the per-series split; the boosted trees
 are one global model on a global cutoff week; the additive model runs per series,
-and its backtest of its own reports the top products by units. Metrics stack by column name and summarise per
-model and per category.
+and its backtest of its own reports the top products by units. The comparison scores
+all four one week ahead, on the series and weeks that every model covers.
 """
 
 from __future__ import annotations
@@ -79,21 +79,27 @@ class ModelRun:
         top = analysis.top_products_by_volume(self.t.weekly, self.top_n).select("product_id")
         return self.additive_for(self.t.weekly.join(top, "product_id", "left_semi"))
 
-    def _additive_metrics(self, forecasts: DataFrame) -> DataFrame:
-        return evaluation.forecast_metrics(forecasts.drop("forecast_lower", "forecast_upper", "trend",
-                                                          "yearly", "holidays"), self.categories)
-
     @cached_property
     def additive_metrics(self) -> DataFrame:
         """Metric rows of the top products alone."""
-        return self._additive_metrics(self.additive_top)
+        return evaluation.forecast_metrics(self.additive_top, self.categories)
+
+    @cached_property
+    def compared(self) -> DataFrame:
+        """Every model's forecasts of the same series and weeks, each made one week ahead.
+
+        The additive model's forecasts depend on the calendar alone, so they are the same
+        at any horizon.
+        """
+        naive = baselines.standin_forecasts(self.t.weekly, train_frac=self.train_frac).where(
+            F.col("model") == baselines.NAIVE_ONE_STEP).withColumn("model", F.lit(baselines.NAIVE))
+        smoothed = smoothing.holt_winters_one_step(self.t.weekly, train_frac=self.train_frac)
+        return evaluation.shared_weeks(naive, smoothed, self.trees, self.additive_all)
 
     @cached_property
     def all_metrics(self) -> DataFrame:
-        """Per-series metric rows of every model (the smoothing method dropped)."""
-        return evaluation.union_model_results(
-            self.baseline_metrics.drop("method"), self.tree_metrics, self._additive_metrics(self.additive_all)
-        )
+        """Per-series metric rows of every model, all scored on the same weeks."""
+        return evaluation.forecast_metrics(self.compared, self.categories)
 
     @cached_property
     def summary(self) -> DataFrame:

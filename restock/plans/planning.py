@@ -1,8 +1,8 @@
 """The whole planning run: load, features, four forecasters, policies, impact, extracts.
 
 Holt-Winters is the baseline forecast and the boosted trees the improved one; each
-policy uses its own model's per-series residual deviation (population form on
-both sides, so the comparison is like for like). Each stage is written under the
+policy uses its own model's per-series residual deviation, taken one week ahead over
+the same weeks, so the comparison is like for like. Each stage is written under the
 run folder and read back, which cuts lineage and makes the run restartable.
 """
 
@@ -31,17 +31,17 @@ def _write(spark: SparkSession, out_dir: str, name: str, build) -> DataFrame:
 def model_comparison_job(spark: SparkSession, data_dir: str, out_dir: str, weekly: DataFrame | None = None,
                          tree_params: boosting.TreeParams = boosting.TreeParams(),
                          train_frac: float = DEFAULTS.train_frac) -> tuple[ModelRun, DataFrame]:
-    """Backtest all four forecasters per series, stack and summarise their metrics, save all.
+    """Backtest all four forecasters on the same series and weeks, summarise their metrics, save all.
 
+    ``comparison_coverage`` tells how many series some model could not forecast.
     Returns the model run (for its forecasts) and the saved per-model summary.
     """
     tables = DemandTables(spark, data_dir)
     if weekly is not None:
         tables.with_weekly(weekly)
     run = ModelRun(tables, tree_params, materialize=weekly is None, train_frac=train_frac)
-    # The stacked metrics read the saved rows, so no series is smoothed twice.
-    run.baseline_metrics = _write(spark, out_dir, "baseline_backtest", lambda: run.baseline_metrics)
     metrics = _write(spark, out_dir, "model_metrics", lambda: run.all_metrics)
+    _write(spark, out_dir, "comparison_coverage", lambda: evaluation.comparison_coverage(run.t.weekly, metrics))
     _write(spark, out_dir, "pooled_tree_metrics", lambda: run.tree_pooled)
     _write(spark, out_dir, "model_category_breakdown", lambda: evaluation.model_category_breakdown(metrics))
     summary = _write(spark, out_dir, "model_summary", lambda: evaluation.model_summary(metrics))

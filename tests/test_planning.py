@@ -6,10 +6,12 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from restock.operators import inventory
+from restock.operators import evaluation, inventory
 from restock.operators.baselines import HOLT_WINTERS
+from restock.operators.boosting import TreeParams
 from restock.operators.evaluation import BOOSTED_TREES
 from restock.plans import jobs, planning
+from restock.plans.models import ModelRun
 from restock.plans.tables import DemandTables
 from restock.sources import readers
 
@@ -49,6 +51,17 @@ def test_planning_run_outputs(spark, odd_dir):
     assert again["impact_summary"].first() == totals
 
 
+def test_models_are_compared_on_the_same_weeks(spark, sf001_dir):
+    run = ModelRun(DemandTables(spark, sf001_dir), TreeParams(max_iter=2))
+    compared = run.compared.checkpoint()
+    weeks = {r.model: r.weeks for r in compared.groupBy("model").agg(
+        F.sort_array(F.collect_list(F.struct("product_id", "region", "week_start", "actual"))).alias("weeks")).collect()}
+    assert len(weeks) == 4 and len(weeks[HOLT_WINTERS]) > 100
+    assert all(found == weeks[HOLT_WINTERS] for found in weeks.values())
+    coverage = evaluation.comparison_coverage(run.t.weekly, compared).first()
+    assert coverage.series == coverage.compared + coverage.left_out and coverage.compared > 0
+
+
 def test_catalog_defaults_to_the_product_dimension(spark, odd_dir):
     folder = tempfile.mkdtemp(prefix="no-catalog-")
     os.symlink(readers.table_path(odd_dir, "order_lines"), readers.table_path(folder, "order_lines"))
