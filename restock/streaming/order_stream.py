@@ -75,18 +75,24 @@ def ingest_fact_stream(spark: SparkSession, source_dir: str, out_dir: str, max_f
     return spark.read.parquet(fact_path).select(*cleaning.FACT_COLUMNS)
 
 
-def merge_weekly_batch(spark: SparkSession, batch: DataFrame, out_dir: str) -> None:
-    """Update fact, products and the touched week partitions of weekly demand."""
+def merge_weekly_batch(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: int) -> None:
+    """Update fact, products and the touched week partitions of weekly demand.
+
+    Touched are the weeks of the batch's lines, and those of stored lines whose product
+    only this batch describes. Products keep the number of the batch that brought them, so
+    a batch that runs again after a failure finds the same weeks.
+    """
     lines = parse_order_dates(batch).persist()
     fact_path, products_path, weekly_path = (f"{out_dir}/{n}" for n in ("fact", "products", "weekly"))
     batch_fact = cleaning.fact_order_lines(lines).withColumn("order_week", week_start(F.col("order_date")))
     _insert_new(spark, batch_fact, fact_path, "order_item_id", partition_by="order_week")
-    _insert_new(spark, cleaning.dim_products(lines), products_path, "product_id")
+    described = cleaning.dim_products(lines).withColumn("added_in", F.lit(batch_id).cast("long"))
+    _insert_new(spark, described, products_path, "product_id")
     fact = spark.read.parquet(fact_path)
     products = spark.read.parquet(products_path)
-    batch_products = cleaning.dim_products(lines).select("product_id")
+    added = products.where(F.col("added_in") == batch_id).select("product_id")
     touched = batch_fact.select("order_week").unionByName(
-        fact.join(batch_products, "product_id", "left_semi").select("order_week")
+        fact.join(added, "product_id", "left_semi").select("order_week")
     ).distinct()
     in_scope = fact.join(touched, "order_week", "left_semi").select(*cleaning.FACT_COLUMNS)
     weekly = demand.weekly_demand(in_scope, products)
@@ -100,7 +106,7 @@ def weekly_demand_stream(spark: SparkSession, source_dir: str, out_dir: str,
     """Run the weekly-demand stream over every file present; returns the weekly table."""
     query = (
         read_order_stream(spark, source_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda df, _batch_id: merge_weekly_batch(spark, df, out_dir))
+        .writeStream.foreachBatch(lambda df, batch_id: merge_weekly_batch(spark, df, out_dir, batch_id))
         .option("checkpointLocation", f"{out_dir}/_checkpoint_weekly")
         .trigger(availableNow=True)
         .start()

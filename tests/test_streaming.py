@@ -67,3 +67,31 @@ def test_weekly_stream_updates_old_weeks(spark):
     weekly = order_stream.weekly_demand_stream(spark, src, out)
     assert same(weekly, batch_tables(spark, batches)[1])
     assert dt.date(2022, 11, 14) in {r.week_start for r in weekly.collect()}
+
+
+def test_weekly_stream_leaves_untouched_weeks_as_stored(spark):
+    out = tempfile.mkdtemp(prefix="out-")
+
+    def files():
+        found = {}
+        for week in os.listdir(f"{out}/weekly"):
+            if week.startswith("week_start="):
+                found[week] = {f for f in os.listdir(f"{out}/weekly/{week}") if f.startswith("part-")}
+        return found
+
+    # The stored line of product B has no name yet, so weekly demand can't show it.
+    order_stream.merge_weekly_batch(spark, raw_lines(spark, [
+        line(order_item_id=1, order_date="2023-01-02"), line(order_item_id=2, order_date="2023-01-09"),
+        line(order_item_id=3, order_date="2023-01-09", product_id="B", product_name=None)]), out, 0)
+    before = files()
+    later = raw_lines(spark, [line(order_item_id=4, order_date="2023-01-16"),
+                              line(order_item_id=5, order_date="2023-01-16", product_id="B", product_name="Bench")])
+    order_stream.merge_weekly_batch(spark, later, out, 1)
+    after = files()
+    assert after["week_start=2023-01-02"] == before["week_start=2023-01-02"]
+    assert after["week_start=2023-01-09"] != before["week_start=2023-01-09"] and len(after) == 3
+    rows = sorted(map(str, spark.read.parquet(f"{out}/weekly").collect()))
+    assert len(rows) == 5
+    order_stream.merge_weekly_batch(spark, later, out, 1)
+    assert sorted(map(str, spark.read.parquet(f"{out}/weekly").collect())) == rows
+    assert files()["week_start=2023-01-02"] == before["week_start=2023-01-02"]
