@@ -92,7 +92,6 @@ def colliding_prints(docs: DataFrame, printed: DataFrame) -> DataFrame:
     """(n_bytes, print) of groups whose members differ in spite of equal fingerprints."""
     shared = printed.groupBy("n_bytes", "print").count().where("count > 1 and n_bytes > 0").select("n_bytes", "print")
     members = printed.select("doc_id", "n_bytes", "print").join(shared, ["n_bytes", "print"]).distinct()
-    kind = printed.schema["doc_id"].dataType.simpleString()
     chunks = docs.select("doc_id", "text").join(members, "doc_id").select("n_bytes", "print", "text").mapInArrow(
         _chunk_batches, "n_bytes long, print long, place long, chunk binary")
     compared = chunks.groupBy("n_bytes", "print", "place").agg(F.min("chunk").alias("low"), F.max("chunk").alias("high"))
