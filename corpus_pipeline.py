@@ -8,6 +8,7 @@ again, so a lost executor costs one stage's tasks at most.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from restock.llm import exact_dedup, quality_lm, queries, simhash
 from restock.sources.readers import table_path
@@ -21,16 +22,30 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     return quality_lm.quality_classifier(docs, trusted).where("kept").select(*docs.columns)
 
 
+def number_rows(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents with a ``_row`` of their own, and (doc_id, text) with ids that no two rows share.
+
+    These ids sort like doc_id, rows without one last. The rows are written and read again, so a
+    task that runs twice can't number them differently.
+    """
+    path = new_run_dir(spark, "rows") + "/documents"
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    return rows, rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("doc_id"), "text")
+
+
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of equal texts."""
-    dropped = exact_dedup.exact_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of equal texts."""
+    rows, keyed = number_rows(spark, docs)
+    dropped = exact_dedup.exact_duplicates(keyed).where("not kept").select("doc_id._row")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each near-duplicate component."""
-    dropped = simhash.near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each near-duplicate component."""
+    rows, keyed = number_rows(spark, docs)
+    dropped = simhash.near_duplicates(keyed).where("doc_id <> component_id").select("doc_id._row")
+    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from hashlib import sha256
 import pytest
 import xxhash
 
+import corpus_pipeline
 from restock.llm import exact_dedup, simhash
 from restock.llm.components import connected_components
 from tests.llm.conftest import by_id
@@ -105,3 +106,11 @@ def test_components_of_chains_stars_and_odd_links(spark):
 def test_no_documents(no_documents):
     assert exact_dedup.exact_duplicates(no_documents).count() == 0
     assert simhash.near_duplicates(no_documents).count() == 0
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.drop_exact_duplicates, corpus_pipeline.drop_near_duplicates])
+def test_one_row_of_each_group_stays(spark, stage):
+    copied, unique, other = "the same words in every copy", "words that only one row has", "a text without any id at all"
+    rows = [(1, copied), (1, copied), (2, copied), (2, unique), (None, copied), (None, other), (None, other)]
+    kept = stage(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(map(tuple, kept), key=str) == [(1, copied), (2, unique), (None, other)]
