@@ -84,6 +84,21 @@ class ModelRun:
         """Metric rows of the top products alone."""
         return evaluation.forecast_metrics(self.additive_top, self.categories)
 
+    @cached_property
+    def smoothed(self) -> DataFrame:
+        """Holt-Winters one week ahead, for the series long enough to smooth."""
+        return smoothing.holt_winters_one_step(self.t.weekly, train_frac=self.train_frac)
+
+    @cached_property
+    def stock_metrics(self) -> DataFrame:
+        """Metric rows that stock is sized from: each model on all series and weeks it can forecast.
+
+        Series too short to smooth take Holt-Winters' flat fallback.
+        """
+        flat = baselines.short_series_fallback(self.t.weekly, train_frac=self.train_frac)
+        forecasts = evaluation.union_model_results(self.smoothed, flat, self.trees)
+        return evaluation.forecast_metrics(forecasts, self.categories)
+
     @cached_property
     def compared(self) -> DataFrame:
         """Every model's forecasts of the same series and weeks, each made one week ahead.
@@ -93,8 +108,7 @@ class ModelRun:
         """
         naive = baselines.standin_forecasts(self.t.weekly, train_frac=self.train_frac).where(
             F.col("model") == baselines.NAIVE_ONE_STEP).withColumn("model", F.lit(baselines.NAIVE))
-        smoothed = smoothing.holt_winters_one_step(self.t.weekly, train_frac=self.train_frac)
-        return evaluation.shared_weeks(naive, smoothed, self.trees, self.additive_all)
+        return evaluation.shared_weeks(naive, self.smoothed, self.trees, self.additive_all)
 
     @cached_property
     def all_metrics(self) -> DataFrame:

@@ -1,8 +1,8 @@
 """The whole planning run: load, features, four forecasters, policies, impact, extracts.
 
-Holt-Winters is the baseline forecast and the boosted trees the improved one; each
-policy uses its own model's per-series residual deviation, taken one week ahead over
-the same weeks, so the comparison is like for like. Each stage is written under the
+Holt-Winters is the baseline forecast and the boosted trees the improved one. Every
+eligible series gets a stock policy from each of them that can forecast it. Savings compare
+policies sized from errors one week ahead over the same weeks, so they are like for like. Each stage is written under the
 run folder and read back, which cuts lineage and makes the run restartable.
 """
 
@@ -82,11 +82,15 @@ def planning_run_job(spark: SparkSession, data_dir: str, out_dir: str,
     metrics = spark.read.parquet(f"{out_dir}/models/model_metrics")
     catalog = run.t.catalog
     trees = _write(spark, out_dir, "tree_forecasts", lambda: run.trees)
-    policies = _write(spark, out_dir, "inventory_policy", lambda: inventory.inventory_policy(
-        inventory.policy_inputs(metrics.where(F.col("model").isin(HOLT_WINTERS, BOOSTED_TREES)),
-                                demand.series_demand_stats(weekly), catalog), service_level))
+
+    def sized(errors: DataFrame) -> DataFrame:
+        return inventory.inventory_policy(
+            inventory.policy_inputs(errors, demand.series_demand_stats(weekly), catalog), service_level)
+
+    policies = _write(spark, out_dir, "inventory_policy", lambda: sized(run.stock_metrics))
+    compared = metrics.where(F.col("model").isin(HOLT_WINTERS, BOOSTED_TREES))
     detail = _write(spark, out_dir, "impact_by_series",
-                    lambda: impact.impact_by_series(policies, catalog, HOLT_WINTERS, BOOSTED_TREES))
+                    lambda: impact.impact_by_series(sized(compared), catalog, HOLT_WINTERS, BOOSTED_TREES))
     totals = _write(spark, out_dir, "impact_summary",
                     lambda: impact.impact_summary(detail, HOLT_WINTERS, BOOSTED_TREES))
     manifest = dashboard_export_job(spark, out_dir, weekly, trees, detail, totals, summary)

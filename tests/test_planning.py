@@ -47,6 +47,12 @@ def test_planning_run_outputs(spark, odd_dir):
     stock = F.sum("safety_stock_units")
     default = inventory.inventory_policy(result["inventory_policy"])
     assert result["inventory_policy"].agg(stock).first()[0] > default.agg(stock).first()[0]
+    # Every series with enough weeks has a policy, also where some model can't forecast it.
+    keys = ["product_id", "region"]
+    eligible = spark.read.parquet(f"{out}/load/agg_weekly_demand").groupBy(*keys).count().where("count >= 20").select(*keys)
+    planned = result["inventory_policy"].where(F.col("model") == HOLT_WINTERS).select(*keys)
+    assert sorted(planned.collect()) == sorted(eligible.collect())
+    assert planned.count() > result["impact_by_series"].count()
     again = planning.planning_run_job(spark, odd_dir, out, service_level=0.99)
     assert again["impact_summary"].first() == totals
 
