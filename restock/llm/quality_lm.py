@@ -7,7 +7,8 @@ at most 64^4 four-grams, so the finished table has a fixed size (32 MB) and is s
 the executors, where a document's perplexity takes one lookup per character.
 
 What counts as too perplexing depends on the language: the limit is a fence above the
-upper quartile of all documents with the same language label.
+upper quartile of the trusted documents with the same language label, equal texts counted
+once. Languages without trusted documents take the limit over all trusted ones.
 
 A null or empty text has no perplexity and is rejected. A null language is a language of
 its own. Repeated rows count, and are judged, each for itself. Without trusted text all
@@ -150,12 +151,15 @@ def surprise(text: Column, model: PerplexityModel, session) -> Column:
 
 
 def language_limits(scored: DataFrame) -> DataFrame:
-    """Highest surprise that is kept, per language label; the row without a label is for all others."""
+    """Highest surprise that is kept, per language label; the row without a label is for all others.
+
+    ``scored`` has the trusted documents' ``lang``, ``digest`` of the text and ``surprise``.
+    """
     # Rounded scores have few distinct values, so their counts are small and give exact quartiles.
     quartiles = F.percentile("surprise", F.array(F.lit(0.25), F.lit(0.75)), F.col("n"))
     limit = (F.col("q")[1] + FENCE * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.005))).alias("limit")
-    rows = (scored.where("surprise is not null").groupBy(F.coalesce("lang", F.lit("")).alias("known"), "surprise")
-            .agg(F.count("*").alias("n")).checkpoint())
+    texts = scored.where("surprise is not null").select(F.coalesce("lang", F.lit("")).alias("known"), "digest", "surprise").distinct()
+    rows = texts.groupBy("known", "surprise").agg(F.count("*").alias("n")).checkpoint()
     own = rows.groupBy("known").agg(quartiles.alias("q"), F.sum("n").alias("n"))
     rest = rows.agg(quartiles.alias("q")).select(F.lit(None).cast("string").alias("known"), limit)
     return own.orderBy(F.desc("n"), "known").limit(MAX_LANGUAGES).select("known", limit).unionByName(rest)
@@ -164,14 +168,16 @@ def language_limits(scored: DataFrame) -> DataFrame:
 def quality_classifier(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     """The documents with ``perplexity``, ``perplexity_limit`` and the verdict ``kept`` added.
 
-    Columns of ``docs`` with these names are replaced.
+    ``trusted`` holds those of ``docs``, by doc_id, that the model and the limits are learned
+    from. Columns of ``docs`` with the names of the added ones are replaced.
     """
     model = train(trusted)
     scored = docs.withColumn("surprise", surprise(F.col("text"), model, docs.sparkSession))
-    limits = language_limits(scored.select("lang", "surprise")).collect()  # at most MAX_LANGUAGES + 1 rows
+    judged = scored.select("doc_id", "lang", F.sha2("text", 256).alias("digest"), "surprise")
+    limits = language_limits(judged.join(trusted.select("doc_id"), "doc_id", "left_semi")).collect()  # at most MAX_LANGUAGES + 1 rows
     known = {r.known: r.limit for r in limits if r.known is not None}
     rest = next((r.limit for r in limits if r.known is None), None)
-    limit = F.lit(rest).cast("double")
+    limit = F.lit(float("inf") if rest is None else rest)
     if known:
         table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
         limit = F.coalesce(F.try_element_at(table, F.coalesce("lang", F.lit(""))), limit)

@@ -1,5 +1,6 @@
 import base64
 import os
+import random
 from collections import Counter
 
 import pytest
@@ -58,6 +59,19 @@ def test_quality_classifier_of_odd_documents(odd_documents, no_documents):
     assert quality_lm.quality_classifier(no_documents, odd_documents).count() == 0
 
 
+def test_neither_junk_nor_copies_move_the_limit(spark, sf001_dir):
+    docs, labels = (spark.read.parquet(f"{sf001_dir}/{t}.parquet") for t in ("documents", "labels"))
+    good = quality_lm.trusted_documents(docs, labels).join(docs.select("doc_id", "lang"), "doc_id").where("lang = 'en'")
+    texts = [r.text for r in good.select("text").distinct().orderBy("text").limit(60).collect()]
+    # Made up for the test: half of the rows are random letters, and one good text fills most of the others.
+    rng = random.Random(4)
+    junk = ["".join(rng.choices("bcdfghjklmnpqrstvwxz  ", k=3000)) for _ in range(200)]
+    rows = [(i, t, "en") for i, t in enumerate(texts + texts[:1] * 140 + junk)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in quality_lm.quality_classifier(docs, docs.where("doc_id < 200")).where("kept").collect()}
+    assert kept == set(range(200))
+
+
 @pytest.fixture(scope="module")
 def vocabulary():
     return byte_bpe.read_ranks(os.path.join(os.environ["TOKENIZER_DIR"], queries.RANK_FILE))
