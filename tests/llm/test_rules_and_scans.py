@@ -66,13 +66,23 @@ def test_license_phrases_match_plain_search(texts):
 
 def test_license_templates_match_all_comparisons(texts):
     docs, expected = texts
-    sets = {label: set(re.findall(license_scan.WORD, t.lower())) for t, label in license_scan.TEMPLATES.items()}
+    lower = lambda text: re.findall(license_scan.WORD, "".join(c.lower() if "A" <= c <= "Z" else c for c in text))
     plain = set()
     for i, text in expected.items():
-        for line in text.split("\n"):
-            words = set(re.findall(license_scan.WORD, "".join(c.lower() if "A" <= c <= "Z" else c for c in line)))
-            plain |= {(i, label) for label, s in sets.items() if len(s & words) >= license_scan.CONTAINMENT * len(s)}
-    assert plain and plain == {(r.doc_id, r.label) for r in license_scan.matching_blocks(docs).collect()}
+        words = lower(text)
+        for template, label in license_scan.TEMPLATES.items():
+            wanted, width = set(lower(template)), license_scan.ROOM * len(lower(template))
+            if any(len(wanted & set(words[k : k + width])) >= license_scan.CONTAINMENT * len(wanted) for k in range(len(words))):
+                plain.add((i, label))
+    assert plain and plain == {(r.doc_id, r.label) for r in license_scan.matching_windows(docs).collect()}
+
+
+def test_wrapped_notices_have_labels_and_scattered_words_have_none(spark):
+    rows = [(1, "# Redistribution and use in source and binary forms, with or without\n# modification, are permitted"),
+            (2, "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0."),
+            (3, "released " + "some other words " * 9 + "under " + "and more of them " * 9 + "the license")]
+    found = by_id(license_scan.license_scan(spark.createDataFrame(rows, "doc_id long, text string")))
+    assert [found[i].labels for i in (1, 2, 3)] == ["bsd", "mpl-2.0", ""]
 
 
 def plain_spans(text):
