@@ -74,7 +74,10 @@ def _span_list(spans: Column) -> Column:
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts by kind, a digest of the announced ones, and all spans."""
     docs = _table(spark, data_dir, "documents")
-    found = secret_scan.find_secrets(docs, secret_scan.train(secret_scan.labelled_samples(docs)))
+    samples = secret_scan.labelled_samples(docs).checkpoint()
+    held_out = F.crc32("token") % 5 == 0
+    ratios = secret_scan.train(samples.where(~held_out))
+    found = secret_scan.find_secrets(docs, ratios, secret_scan.fitted_threshold(samples.where(held_out), ratios))
     kinds = F.transform("known", lambda s: s["kind"])
     counts = [F.size(F.filter(kinds, F.lit(kind).__eq__)).cast("long").alias(f"n_{kind}") for kind in secret_scan.KINDS]
     return found.select("doc_id", *counts, F.sha2(_span_list(F.col("known")), 256).alias("base_sha256"),

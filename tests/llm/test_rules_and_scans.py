@@ -1,3 +1,4 @@
+import random
 import re
 from collections import Counter
 from hashlib import sha256
@@ -124,6 +125,18 @@ def test_markov_models_know_unseen_random_strings(spark, sf001_dir):
     assert sum(bool(r.spans) for r in found) >= 45
 
 
+def test_random_letters_are_secrets_and_names_are_not(spark, sf001_dir):
+    samples = secret_scan.labelled_samples(spark.read.parquet(f"{sf001_dir}/documents.parquet")).checkpoint()
+    ratios = secret_scan.train(samples.where("crc32(token) % 5 <> 0"))
+    threshold = secret_scan.fitted_threshold(samples.where("crc32(token) % 5 = 0"), ratios)
+    # Made up for the test: passwords of 16 random letters.
+    rng = random.Random(5)
+    rows = [(i, "use " + "".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=16)) + " here") for i in range(100)]
+    rows += [(100, "internationalization of the configuration_settings in source/operators/evaluation"), (101, "x" * 40 + " MAXIMUM_CONNECTION_ATTEMPTS")]
+    found = by_id(secret_scan.find_secrets(spark.createDataFrame(rows, "doc_id long, text string"), ratios, threshold))
+    assert sum(bool(found[i].spans) for i in range(100)) > 80 and not found[100].spans and not found[101].spans
+
+
 def test_scans_of_no_documents(no_documents, spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality_rules.quality_rules(no_documents, labels).count() == 0
