@@ -10,6 +10,9 @@ Shares are exact for every tree (the fill level comes from running sums), and th
 in a leaf is found through small slices of its order, so a leaf may hold any part of
 the data. Everything runs as DataFrame operations.
 
+Documents are weighed by a token count that the caller gives, or else by their UTF-8 bytes,
+which hold in scripts that don't put blanks between words.
+
 A null level value forms a branch of its own. Null texts have no tokens. Rows that repeat a
 doc_id in a leaf are taken or left together. A node with weight 0 gets nothing. A column
 named like the output ``epoch`` is replaced; other columns are kept.
@@ -26,12 +29,6 @@ from restock.sources.storage import ensure_checkpoint_dir, new_run_dir
 
 #: Documents per slice of a leaf's order, on average.
 SLICE = 4096
-BLANKS = " \t\n\v\f\r"
-
-
-def word_count(text: Column) -> Column:
-    """Words of a text, 0 for null."""
-    return F.coalesce(F.regexp_count(text, F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
 
 
 def _weight(path: list[str], weights: dict[str, float]) -> Column:
@@ -68,18 +65,20 @@ def budget_shares(supply: DataFrame, levels: list[str], weights: dict[str, float
 
 
 def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, float], budget_part: float = 1.0,
-        max_epochs: int = 2, seed: int = 0) -> DataFrame:
+        max_epochs: int = 2, seed: int = 0, tokens: Column | None = None) -> DataFrame:
     """The documents of the mix, one row for each epoch that takes them, with ``epoch`` from 1.
 
     ``levels`` names the tree's levels from the top, with the column each comes from.
-    ``budget_part`` is the mix's size as a part of all tokens.
+    ``budget_part`` is the mix's size as a part of all tokens. ``tokens`` is the number of tokens
+    of a document, its UTF-8 bytes by default.
     """
     spark = docs.sparkSession
     ensure_checkpoint_dir(spark)
     names = [f"_level{i}" for i in range(len(levels))]
     leaf = {n: F.coalesce(c.cast("string"), F.lit("")) for n, c in zip(names, levels.values())}
     key = lambda epoch: F.shiftrightunsigned(F.xxhash64(F.lit(seed), epoch, F.col("doc_id")), 1)
-    measured = docs.select("doc_id", word_count(F.col("text")).alias("tokens"), *[c.alias(n) for n, c in leaf.items()]).checkpoint()
+    size = F.coalesce(F.octet_length("text") if tokens is None else tokens, F.lit(0)).cast("long")
+    measured = docs.select("doc_id", size.alias("tokens"), *[c.alias(n) for n, c in leaf.items()]).checkpoint()
     supply = measured.groupBy(*names).agg(F.sum("tokens").alias("tokens"), F.count("*").alias("n"))
     total = measured.agg(F.sum("tokens")).first()[0] or 0
     shares = budget_shares(supply, names, weights, total * budget_part, max_epochs)

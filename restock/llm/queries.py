@@ -28,6 +28,9 @@ WEB_SOURCES = ("src0",)
 #: Target weights by path in the tree of domain, language and source.
 MIX_WEIGHTS = {"web": 0.25, "library": 0.75, "web/en": 2.0, "library/en": 2.0}
 MIX_PART = 0.9
+#: UTF-8 bytes for each token of the rank file, by language; most scripts lie near the value for others.
+BYTES_PER_TOKEN = {"en": 2.58, "es": 2.55, "fr": 2.57, "de": 2.73}
+OTHER_BYTES_PER_TOKEN = 3.0
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,7 +67,9 @@ def mix_documents(docs: DataFrame) -> DataFrame:
     """Mix documents by domain, language and source to the target weights."""
     domain = F.when(F.col("source").isin(*WEB_SOURCES), "web").otherwise("library")
     levels = {"domain": domain, "lang": F.col("lang"), "source": F.col("source")}
-    return mixing.mix(docs, levels, MIX_WEIGHTS, MIX_PART)
+    scales = F.create_map(*[F.lit(x) for pair in BYTES_PER_TOKEN.items() for x in pair])
+    scale = F.coalesce(F.try_element_at(scales, F.col("lang")), F.lit(OTHER_BYTES_PER_TOKEN))
+    return mixing.mix(docs, levels, MIX_WEIGHTS, MIX_PART, tokens=F.ceil(F.octet_length("text") / scale))
 
 
 def _span_list(spans: Column) -> Column:

@@ -123,6 +123,13 @@ def test_mix_takes_the_longest_prefix_of_each_leaf(spark, monkeypatch):
     assert Counter(r.epoch for r in rows if r.source == "big") == {1: 200, 2: 200}
 
 
+def test_texts_without_blanks_count_in_full(spark):
+    rows = [(i, "文字" * 50 if i % 2 else "some words " * 27 + "you", "zh" if i % 2 else "en") for i in range(400)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    taken = Counter(r.lang for r in mixing.mix(docs, {"lang": F.col("lang")}, {}, 0.5).collect())
+    assert taken == {"zh": 100, "en": 100}
+
+
 def test_mix_of_odd_documents(odd_documents, no_documents):
     assert queries.mix_documents(no_documents).count() == 0
     mixed = queries.mix_documents(odd_documents)
