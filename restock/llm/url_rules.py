@@ -25,7 +25,6 @@ RULES = {("org", "/"): "allow", ("example.org", "/es/"): "block", ("example.org"
 DEFAULT = "allow"
 MIN_SUPPORT = 0.005
 MIN_CONFIDENCE = 0.8
-MAX_TOKENS = 3
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _PARTS = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -62,7 +61,7 @@ def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confid
     mark = "verdict:"
     baskets = labelled.select(F.array_append("tokens", F.concat(F.lit(mark), "verdict")).alias("items"))
     model = FPGrowth(itemsCol="items", minSupport=min_support, minConfidence=min_confidence).fit(baskets)
-    found = model.associationRules.where(F.col("consequent")[0].startswith(mark) & (F.size("antecedent") <= MAX_TOKENS))
+    found = model.associationRules.where(F.col("consequent")[0].startswith(mark))
     rules = found.select(F.array_sort("antecedent").alias("tokens"), F.substring(F.col("consequent")[0], len(mark) + 1, 99).alias("verdict"),
                          "confidence", "support").checkpoint()
     shorter = rules.select(F.col("tokens").alias("part"), F.col("verdict").alias("same"), F.col("confidence").alias("sure"))

@@ -161,5 +161,12 @@ def test_mined_rules_decide_other_urls(spark):
     assert [found[i].rule for i in (80, 81)] == [None, None] and [found[i].verdict for i in (80, 81)] == ["block", "allow"]
 
 
+def test_rules_may_need_four_tokens(spark):
+    parts = ["a", "b", "c", "d"]
+    rows = [(parts, "block")] * 20 + [([p for p in parts if p != left], "allow") for left in parts] * 20
+    found = url_rules.mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string")).collect()
+    assert [r.tokens for r in found if r.verdict == "block"] == [parts]
+
+
 def test_by_id_covers_every_document(spark, sf001_dir):
     assert len(by_id(queries.document_tokens(spark, sf001_dir))) == spark.read.parquet(f"{sf001_dir}/documents.parquet").count()
