@@ -1,14 +1,17 @@
 """Quality classifier: perplexity under a language model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model of character four-grams over 64
-symbol classes. Spark counts the n-grams of every trusted document, shards the counts by
-n-gram, and joins them with the totals of their contexts to discounted shares. There are
-at most 64^4 four-grams, so the finished table has a fixed size (32 MB) and is sent to
-the executors, where a document's perplexity takes one lookup per character.
+The model is an interpolated modified Kneser-Ney model of character four-grams, over all
+characters of all scripts. Spark counts the n-grams of every trusted document, shards the
+counts by n-gram, and joins them with the totals of their contexts to discounted shares. The
+model stays a table that grows with the trusted text. Documents are dealt out into chunks;
+each chunk's distinct n-grams are joined with the model, and what is found meets the chunk's
+texts again to score them.
 
 What counts as too perplexing depends on the language: the limit is a fence above the
 upper quartile of the trusted documents with the same language label, equal texts counted
-once. Languages without trusted documents take the limit over all trusted ones.
+once. A fifth of the trusted texts is kept from the model for this, since texts that it has
+learned surprise it less than others. Languages without trusted documents take the limit
+over all trusted ones.
 
 A null or empty text has no perplexity and is rejected. A null language is a language of
 its own. Repeated rows count, and are judged, each for itself. Without trusted text all
@@ -17,77 +20,72 @@ texts are equally likely and are kept.
 
 from __future__ import annotations
 
-import unicodedata
 from collections.abc import Iterator
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 ORDER = 4
-BITS = 6  # 64 symbol classes
+BITS = 21  # of a character's number, its code point plus one; 0 stands for no character
+SYMBOL = (1 << BITS) - 1
+CHARACTERS = 0x110000
 #: Characters of average text added to every document, so that chance doesn't condemn short ones.
 PRIOR_SYMBOLS = 500
 #: The limit lies so many quartile distances above the upper quartile.
 FENCE = 4.0
 #: Languages with limits of their own, the most frequent ones; the others share one.
 MAX_LANGUAGES = 256
+#: One trusted text in so many is kept from the model.
+HELD_OUT = 5
 PIECE = 1 << 20
-
-
-def _class_of(char: str) -> int:
-    """Letters by base letter and case, then groups of other characters."""
-    base = unicodedata.normalize("NFD", char)[0]
-    if "a" <= base <= "z":
-        return ord(base) - ord("a")
-    if "A" <= base <= "Z":
-        return 26 + ord(base) - ord("A")
-    groups = [" ", "\n\r", ".", ",", "'\"", "-_", "!?", ";:", "()[]{}", "/\\@=+~^`"]
-    for number, group in enumerate(groups):
-        if char in group:
-            return 52 + number
-    if char.isdigit():
-        return 62
-    return 25 if char.isalpha() else 63
-
-
-LATIN = np.array([_class_of(chr(c)) for c in range(0x250)] + [25], np.int32)
-
-
-class PerplexityModel(NamedTuple):
-    surprise: np.ndarray
-    average: float
+#: Bytes of text in a chunk, on average.
+CHUNK = 1 << 24
+GRAM = ["context", "symbol"]
 
 
 def gram_codes(text: str) -> Iterator[np.ndarray]:
-    """The four-gram that ends at each character, as a number; the text is taken to follow line breaks."""
+    """(context, symbol) of each character: the three before it, packed, and its own number.
+
+    The text is taken to follow line breaks.
+    """
     points = np.frombuffer(("\n" * (ORDER - 1) + text).encode("utf-32-le"), np.uint32)
     for start in range(0, len(points) - ORDER + 1, PIECE):
-        symbols = LATIN[np.minimum(points[start : start + PIECE + ORDER - 1], 0x250)]
-        codes = symbols[: len(symbols) - ORDER + 1]
-        for n in range(1, ORDER):
-            codes = (codes << BITS) | symbols[n : len(symbols) - ORDER + 1 + n]
+        symbols = points[start : start + PIECE + ORDER - 1].astype(np.int64) + 1
+        codes = np.zeros(len(symbols) - ORDER + 1, [("context", np.int64), ("symbol", np.int32)])
+        context = codes["context"]
+        for n in range(ORDER - 1):
+            context = (context << BITS) | symbols[n : n + len(codes)]
+        codes["context"], codes["symbol"] = context, symbols[ORDER - 1 :]
         yield codes
 
 
-def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    held: list[np.ndarray] = []
+def _counted(held: list[np.ndarray]) -> pa.Table:
+    """The distinct n-grams with their number ``n``."""
+    columns = {c: np.concatenate([h[c] for h in held]) for c in GRAM}
+    return pa.table(columns).group_by(GRAM, use_threads=False).aggregate([([], "count_all")]).rename_columns([*GRAM, "n"])
 
-    def totals() -> Iterator[pa.RecordBatch]:
-        if held:
-            grams, counts = np.unique(np.concatenate(held), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(grams, pa.int32()), pa.array(counts, pa.int64())], ["gram", "n"])
-        held.clear()
 
-    for batch in batches:
-        for text in batch.column("text"):
-            for codes in gram_codes(text.as_py()):
-                held.append(codes)
-                if sum(map(len, held)) >= 4 * PIECE:
-                    yield from totals()
-    yield from totals()
+def _pieces(texts: Iterator[pa.Scalar]) -> Iterator[list[np.ndarray]]:
+    """The n-grams of the texts, some millions at a time."""
+    held, size = [], 0
+    for text in texts:
+        for codes in gram_codes(text.as_py()):
+            held.append(codes)
+            size += len(codes)
+            if size >= 4 * PIECE:
+                yield held
+                held, size = [], 0
+    if held:
+        yield held
+
+
+def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for held in _pieces(text for batch in batches for text in batch.column("text")):
+        yield from _counted(held).select([*GRAM, "n"]).to_batches()
 
 
 def _discounts(grams: DataFrame) -> list[float]:
@@ -99,70 +97,131 @@ def _discounts(grams: DataFrame) -> list[float]:
     return [float(np.clip(d, 0.1, i)) for i, d in enumerate(raw, 1)]
 
 
-def train(trusted: DataFrame) -> PerplexityModel:
-    """Learn from every non-null text of ``trusted``."""
-    size = 1 << BITS
-    grams = (trusted.select("text").where("text is not null and text <> ''").mapInArrow(_count_batches, "gram int, n long")
-             .groupBy("gram").agg(F.sum("n").alias("n"))).checkpoint()
-    counts = grams
-    shares = {}
+def train(trusted: DataFrame) -> DataFrame:
+    """Learn from every non-null text of ``trusted``.
+
+    The model has rows (context, symbol, share, rest) for n-grams of every length up to ORDER. The
+    chance of a symbol is its n-gram's share, plus the context's rest times its chance after the
+    context without the first character. Shares and rests are in rows of their own.
+    """
+    counts = (trusted.select("text").where("text is not null and text <> ''")
+              .mapInArrow(_count_batches, "context long, symbol int, n long").groupBy(*GRAM).agg(F.sum("n").alias("n"))).checkpoint()
+    parts, none = [], F.lit(None).cast("double")
     for order in range(ORDER, 0, -1):
         one, two, more = _discounts(counts)
-        cut = F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more)
-        parts = counts.select("gram", "n", F.shiftright("gram", BITS).alias("context"), cut.alias("cut"))
-        contexts = parts.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("freed"))
-        joined = parts.join(contexts, "context")
-        shares[order] = joined.select("gram", "n", ((F.col("n") - F.col("cut")) / F.col("total")).alias("share"),
-                                      "context", (F.col("freed") / F.col("total")).alias("rest")).toPandas()
-        # A shorter n-gram counts by how many different symbols come before it.
-        counts = counts.groupBy((F.col("gram") % size ** (order - 1)).alias("gram")).agg(F.count("*").alias("n"))
-    chance = np.full(size, 1 / size, np.float32)
-    for order in range(1, ORDER + 1):
-        table = shares[order]
-        rest = np.ones(size ** (order - 1), np.float32)
-        rest[table["context"]] = table["rest"]
-        # Row: context; column: next symbol. The shorter context drops the first symbol.
-        shorter = np.tile(chance.reshape(-1, size), (size if order > 1 else 1, 1))
-        chance = (shorter * rest[:, None]).ravel()
-        chance[table["gram"]] += table["share"].to_numpy(np.float32)
-    surprise = (-np.log(chance)).astype(np.float16)
-    whole = shares[ORDER]
-    average = np.average(surprise[whole["gram"]].astype(float), weights=whole["n"]) if len(whole) else np.log(size)
-    return PerplexityModel(surprise, float(average))
-
-
-def surprise(text: Column, model: PerplexityModel, session) -> Column:
-    """Mean surprise per character in nats, rounded to a thousandth; null for null and empty texts."""
-    shared = session.sparkContext.broadcast(model)
-
-    def mean(text: str | None) -> float | None:
-        if not text:
-            return None
-        table, average = shared.value
-        total = sum(float(table[codes].sum(dtype=np.float64)) for codes in gram_codes(text))
-        return round((total + PRIOR_SYMBOLS * average) / (len(text) + PRIOR_SYMBOLS), 3)
-
-    @F.arrow_udf("double")
-    def scored(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield pa.array([mean(t.as_py()) for t in batch], pa.float64())
-
-    return scored(text)
+        rows = counts.withColumn("cut", F.when(F.col("n") == 1, one).when(F.col("n") == 2, two).otherwise(more))
+        contexts = rows.groupBy("context").agg(F.sum("n").alias("total"), F.sum("cut").alias("freed"))
+        parts.append(rows.join(contexts, "context").select(*GRAM, ((F.col("n") - F.col("cut")) / F.col("total")).alias("share"), none.alias("rest")))
+        # A context is filed as the n-gram that it is.
+        parts.append(contexts.select(F.shiftright("context", BITS).alias("context"), F.col("context").bitwiseAND(F.lit(SYMBOL)).cast("int").alias("symbol"),
+                                     none.alias("share"), (F.col("freed") / F.col("total")).alias("rest")))
+        if order > 1:
+            # A shorter n-gram counts by how many different symbols come before it.
+            shorter = F.col("context").bitwiseAND(F.lit((1 << BITS * (order - 2)) - 1).cast("long"))
+            counts = counts.groupBy(shorter.alias("context"), "symbol").agg(F.count("*").alias("n")).checkpoint()
+    return reduce(DataFrame.unionByName, parts).checkpoint()
+
+
+def _shorter(context: np.ndarray) -> list[np.ndarray]:
+    """The context's last 0, 1, ... characters, up to all of them."""
+    return [context & ((1 << BITS * n) - 1) for n in range(ORDER)]
+
+
+def _wanted(chunk: pa.Table) -> pa.Table:
+    """The distinct n-grams of every length, and contexts, that the chunk's texts are scored by."""
+    grams = [_counted(held) for held in _pieces(text for text in chunk.column("text"))]
+    context, symbol = (np.concatenate([g.column(c).to_numpy() for g in grams]) for c in GRAM)
+    held = []
+    for part in _shorter(context):
+        for pair in ((part, symbol), (part >> BITS, part & SYMBOL)):
+            codes = np.zeros(len(part), [("context", np.int64), ("symbol", np.int32)])
+            codes["context"], codes["symbol"] = pair
+            held.append(codes)
+    found = _counted(held)
+    return pa.table({"chunk": pa.repeat(chunk.column("chunk")[0], len(found)), **{c: found.column(c) for c in GRAM}})
+
+
+def _keys(context: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+    """One 64-bit number for each n-gram; among a chunk's few million, two hardly ever share one."""
+    return context.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + symbol.astype(np.uint64)
+
+
+def _scored(chunk: pa.Table, model: pa.Table) -> pa.Table:
+    def table(column: str) -> tuple[pd.Index, np.ndarray]:
+        rows = model.filter(model.column(column).is_valid())
+        return pd.Index(_keys(*(rows.column(c).to_numpy() for c in GRAM))), rows.column(column).to_numpy()
+
+    def look_up(where: tuple[pd.Index, np.ndarray], keys: np.ndarray, default: float) -> np.ndarray:
+        return np.append(where[1], default)[where[0].get_indexer(keys)]  # -1, not found, is the default's place
+
+    shares, rests = table("share"), table("rest")
+
+    def surprise(codes: np.ndarray) -> np.ndarray:
+        chance = np.full(len(codes), 1 / CHARACTERS)
+        for part in _shorter(codes["context"]):
+            chance = chance * look_up(rests, _keys(part >> BITS, part & SYMBOL), 1.0) + look_up(shares, _keys(part, codes["symbol"]), 0.0)
+        return -np.log(chance)
+
+    totals: list[float] = []
+    waiting: list[np.ndarray] = []
+    owners: list[int] = []
+
+    def settle() -> None:
+        # Each distinct n-gram is looked up once for all texts that wait.
+        codes = np.concatenate(waiting)
+        places, distinct = pd.factorize(_keys(codes["context"], codes["symbol"]))
+        first = np.empty(len(distinct), np.int64)
+        first[places[::-1]] = np.arange(len(codes))[::-1]
+        sums = np.add.reduceat(surprise(codes[first])[places], np.cumsum([0, *map(len, waiting[:-1])]))
+        for owner, value in zip(owners, sums):
+            totals[owner] += float(value)
+        waiting.clear()
+        owners.clear()
+
+    size = 0
+    for number, text in enumerate(chunk.column("text")):
+        totals.append(0.0)
+        for codes in gram_codes(text.as_py()):
+            waiting.append(codes)
+            owners.append(number)
+            size += len(codes)
+            if size >= PIECE:
+                settle()
+                size = 0
+    if waiting:
+        settle()
+    return pa.table({"row_key": chunk.column("row_key"), "total": pa.array(totals, pa.float64())})
+
+
+def total_surprise(docs: DataFrame, model: DataFrame) -> DataFrame:
+    """(row_key, total): summed surprise of each text's characters in nats, for texts that aren't null or empty."""
+    texts = docs.select("row_key", "text").where("text is not null and text <> ''")
+    chunks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CHUNK + 1
+    dealt = texts.select(F.pmod("row_key", F.lit(chunks)).alias("chunk"), "row_key", "text").repartition("chunk")
+    kind = "chunk long, context long, symbol int"
+    found = dealt.groupBy("chunk").applyInArrow(_wanted, kind).join(model, GRAM)
+    # Texts of which the model knows nothing are scored too.
+    return dealt.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(
+        _scored, "row_key long, total double").distinct()
 
 
 def language_limits(scored: DataFrame) -> DataFrame:
     """Highest surprise that is kept, per language label; the row without a label is for all others.
 
-    ``scored`` has the trusted documents' ``lang``, ``digest`` of the text and ``surprise``.
+    ``scored`` has the trusted documents' ``lang``, ``digest`` of the text and ``surprise``, and
+    whether the text is ``unseen`` by the model. Unseen texts set the upper quartile, if there are
+    any; the quartile distance is the larger one of theirs and that of all, which are more.
     """
     # Rounded scores have few distinct values, so their counts are small and give exact quartiles.
-    quartiles = F.percentile("surprise", F.array(F.lit(0.25), F.lit(0.75)), F.col("n"))
-    limit = (F.col("q")[1] + FENCE * F.greatest(F.col("q")[1] - F.col("q")[0], F.lit(0.005))).alias("limit")
-    texts = scored.where("surprise is not null").select(F.coalesce("lang", F.lit("")).alias("known"), "digest", "surprise").distinct()
-    rows = texts.groupBy("known", "surprise").agg(F.count("*").alias("n")).checkpoint()
-    own = rows.groupBy("known").agg(quartiles.alias("q"), F.sum("n").alias("n"))
-    rest = rows.agg(quartiles.alias("q")).select(F.lit(None).cast("string").alias("known"), limit)
-    return own.orderBy(F.desc("n"), "known").limit(MAX_LANGUAGES).select("known", limit).unionByName(rest)
+    quartiles = lambda n: F.percentile("surprise", F.array(F.lit(0.25), F.lit(0.75)), F.col(n))
+    found = [F.coalesce(quartiles("fresh"), quartiles("n")).alias("q"), quartiles("n").alias("all")]
+    spread = F.greatest(F.col("q")[1] - F.col("q")[0], F.col("all")[1] - F.col("all")[0], F.lit(0.005))
+    limit = (F.col("q")[1] + FENCE * spread).alias("limit")
+    texts = scored.select(F.coalesce("lang", F.lit("")).alias("known"), "digest", "surprise", "unseen").distinct()
+    rows = texts.groupBy("known", "surprise").agg(F.count("*").alias("n"), F.count_if("unseen").alias("fresh")).checkpoint()
+    own = rows.groupBy("known").agg(*found, F.sum("n").alias("texts"))
+    rest = rows.agg(*found).select(F.lit(None).cast("string").alias("known"), limit)
+    return own.orderBy(F.desc("texts"), "known").limit(MAX_LANGUAGES).select("known", limit).unionByName(rest)
 
 
 def quality_classifier(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -171,18 +230,25 @@ def quality_classifier(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ``trusted`` holds those of ``docs``, by doc_id, that the model and the limits are learned
     from. Columns of ``docs`` with the names of the added ones are replaced.
     """
-    model = train(trusted)
-    scored = docs.withColumn("surprise", surprise(F.col("text"), model, docs.sparkSession))
-    judged = scored.select("doc_id", "lang", F.sha2("text", 256).alias("digest"), "surprise")
-    limits = language_limits(judged.join(trusted.select("doc_id"), "doc_id", "left_semi")).collect()  # at most MAX_LANGUAGES + 1 rows
+    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    unseen = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0
+    totals = total_surprise(keyed, train(trusted.where(~unseen))).checkpoint()
+    scored = keyed.join(totals, "row_key", "left")
+    learned = (scored.select("doc_id", "lang", F.sha2("text", 256).alias("digest"), F.length("text").alias("size"), "total", unseen.alias("unseen"))
+               .join(trusted.select("doc_id"), "doc_id", "left_semi").where("total is not null").checkpoint())
+    average = learned.agg(F.sum("total") / F.sum("size")).first()[0] or float(np.log(CHARACTERS))
+    # Mean surprise per character in nats.
+    mean = lambda size: F.round((F.col("total") + PRIOR_SYMBOLS * average) / (size + PRIOR_SYMBOLS), 3)
+    limits = language_limits(learned.withColumn("surprise", mean(F.col("size")))).collect()  # at most MAX_LANGUAGES + 1 rows
     known = {r.known: r.limit for r in limits if r.known is not None}
     rest = next((r.limit for r in limits if r.known is None), None)
     limit = F.lit(float("inf") if rest is None else rest)
     if known:
         table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
         limit = F.coalesce(F.try_element_at(table, F.coalesce("lang", F.lit(""))), limit)
-    return (scored.withColumn("perplexity", F.exp("surprise")).withColumn("perplexity_limit", F.exp(limit))
-            .withColumn("kept", F.coalesce(F.col("surprise") <= limit, F.lit(False))).drop("surprise"))
+    surprise = mean(F.length("text"))
+    added = {"perplexity": F.exp(surprise), "perplexity_limit": F.exp(limit), "kept": F.coalesce(surprise <= limit, F.lit(False))}
+    return scored.withColumns(added).drop("row_key", "total")
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

@@ -39,11 +39,26 @@ def test_long_texts_have_the_grams_of_their_pieces(monkeypatch):
 
 
 def test_perplexity_model_is_a_distribution(spark, odd_documents):
-    import numpy as np
-
-    model = quality_lm.train(odd_documents)
-    sums = np.exp(-model.surprise.astype(float)).reshape(-1, 64).sum(axis=1)
-    assert abs(sums - 1).max() < 0.02
+    shares, rests = Counter(), {}
+    for r in quality_lm.train(odd_documents).collect():
+        if r.rest is None:
+            shares[r.context] += r.share
+        else:
+            rests[r.context << quality_lm.BITS | r.symbol] = r.rest
+    assert len(rests) > 100 and shares.keys() == rests.keys()
+    assert all(abs(shares[c] + rests[c] - 1) < 1e-9 for c in rests)
+
+
+def test_junk_in_other_scripts_is_told_apart(spark):
+    # Made up for the test: Greek sentences of a few words, and the same letters in random order.
+    rng = random.Random(6)
+    words = "η πόλη έχει μεγάλη ιστορία και πολλά παλιά σπίτια κοντά στη θάλασσα".split()
+    texts = [" ".join(rng.choices(words, k=300)) for _ in range(200)]
+    junk = ["".join(rng.sample(t, len(t))) for t in texts[:20]]
+    docs = spark.createDataFrame([(i, t, "el") for i, t in enumerate(texts + junk)], "doc_id long, text string, lang string")
+    judged = quality_lm.quality_classifier(docs, docs.where("doc_id < 160"))
+    kept = {r.doc_id for r in judged.where("kept").collect()}
+    assert len(kept) > 190 and kept <= set(range(200))
 
 
 def test_quality_classifier_tells_unseen_documents_apart(spark, sf001_dir):
