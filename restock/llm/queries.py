@@ -10,9 +10,12 @@ from pyspark.sql import functions as F
 from restock.llm import (
     byte_bpe,
     exact_dedup,
+    filter_audit,
     language_id,
     license_scan,
+    merkle,
     mixing,
+    packing,
     quality_lm,
     quality_rules,
     secret_scan,
@@ -20,9 +23,11 @@ from restock.llm import (
     url_rules,
 )
 from restock.sources.readers import table_path
-from restock.sources.storage import ensure_checkpoint_dir
+from restock.sources.storage import ensure_checkpoint_dir, new_run_dir
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+#: The tokenizer that documents are packed with, and the token that ends each of them.
+PACKING_FILE, END_TOKEN = "word_bpe_49k.json", 2
 #: Sources by domain; all others belong to the library.
 WEB_SOURCES = ("src0",)
 #: Target weights by path in the tree of domain, language and source.
@@ -129,3 +134,35 @@ def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Host, path, fitting rule and verdict of every page's URL."""
     return url_rules.judge_urls(_table(spark, data_dir, "pages"))
+
+
+def document_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Manifest digests and proof of every document, and whether a copy with lost line breaks is found out.
+
+    Every second document, by a checksum of its id, is presented without its line breaks.
+    """
+    docs = _table(spark, data_dir, "documents")
+    digest = lambda text: merkle.leaf_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars")), text)
+    lost = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace("text", F.lit("\n"), F.lit(""))).otherwise(F.col("text"))
+    leaves = docs.select("doc_id", "source", digest(F.col("text")).alias("leaf"), digest(lost).alias("presented"))
+    proofs = merkle.manifest(leaves, "source", "doc_id")
+    siblings = F.array_join(F.transform("siblings", lambda s: merkle.as_text(F.concat(s["left"], s["right"]))), "")
+    folded = proofs.withColumn("folded", merkle.fold(F.col("row.presented"), F.col("siblings")))
+    return folded.select(
+        "row.doc_id", *[merkle.as_text(F.col(c)).alias(n) for c, n in (("row.leaf", "leaf"), ("subroot", "subroot"), ("root", "root"))],
+        F.sha2(siblings, 256).alias("proof_sha256"), merkle.as_text(F.col("folded")).alias("folded_root"),
+        (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def document_filter_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five document filters keep and remove per language, in every order."""
+    labels = _table(spark, data_dir, "labels")
+    masks = filter_audit.count_masks(table_path(data_dir, "documents"), labels, new_run_dir(spark, "filters"))
+    return filter_audit.filter_orders(masks)
+
+
+def document_packing(spark: SparkSession, data_dir: str, tokenizer_file: str | None = None) -> DataFrame:
+    """Where every piece of every document lies in the packed training sequences."""
+    with open(tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], PACKING_FILE), encoding="utf-8") as text:
+        pieces = packing.pack(_table(spark, data_dir, "documents"), text.read(), END_TOKEN)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
