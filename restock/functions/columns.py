@@ -30,6 +30,11 @@ def week_start(date_col: Column) -> Column:
     return F.trunc(date_col, "week")
 
 
+def month_start(date_col: Column) -> Column:
+    """First day of the date's month."""
+    return F.trunc(date_col, "month")
+
+
 def monday_week_number(date_col: Column) -> Column:
     """Week of the year counted by Mondays: days before the first Monday are week 0."""
     return F.floor((F.dayofyear(date_col) + 6 - F.weekday(date_col)) / 7).cast("int")
@@ -49,12 +54,12 @@ def exact_ratio(num: Column, den: Column, num_scale: int) -> Column:
     """num / den as a decimal with enough digits for an exact later rounding.
 
     ``num`` is a decimal (or integer) sum with ``num_scale`` digits after the point
-    and ``den`` a count. Casting to decimal(25, s) / decimal(12, 0) makes Spark keep
-    s + 13 fractional digits, far more than any ratio of counts below 10^12 needs to
+    and ``den`` a count. Casting to decimal(22, s) / decimal(15, 0) makes Spark keep
+    s + 16 fractional digits, far more than any ratio of counts below 10^15 needs to
     decide a rounding tie correctly. A zero denominator gives NULL.
     """
-    n = num.cast(DecimalType(25, num_scale))
-    d = F.nullif(den, F.lit(0)).cast(DecimalType(12, 0))
+    n = num.cast(DecimalType(22, num_scale))
+    d = F.nullif(den, F.lit(0)).cast(DecimalType(15, 0))
     return n / d
 
 

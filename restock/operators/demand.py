@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType, LongType
 
-from restock.functions.columns import monday_week_number, pct_ratio_rounded, ratio_rounded, week_start
+from restock.functions.columns import monday_week_number, month_start, pct_ratio_rounded, ratio_rounded, week_start
 from restock.functions.sqltext import round_ratio, scaled
 from restock.operators.cleaning import CLEANING_CTES
 
@@ -39,66 +39,79 @@ def _money_sum(col: str) -> F.Column:
     return F.sum(col).cast(DecimalType(38, 2))
 
 
-def weekly_demand(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Units, revenue, profit, discount, orders and late share per Monday week, product and region."""
-    grouped = (
-        fact.withColumn("week_start", week_start(F.col("order_date")))
-        .groupBy("week_start", "product_id", "region")
-        .agg(
-            F.min("order_date").alias("_first_day"),
-            F.sum("quantity").cast(LongType()).alias("total_quantity"),
-            _money_sum("line_total").alias("total_revenue"),
-            _money_sum("line_profit").alias("total_profit"),
-            ratio_rounded(F.sum("discount_rate"), F.count("discount_rate"), 4, num_scale=4).alias("avg_discount_rate"),
-            F.count_distinct("order_id").alias("order_count"),
-            pct_ratio_rounded(F.sum("late_delivery_risk"), F.count(F.lit(1)), 2).alias("late_delivery_pct"),
-        )
-    )
-    return grouped.join(products.select("product_id", "product_name", "category"), "product_id").select(
+def line_sums() -> list[F.Column]:
+    """Aggregates over order lines that demand is made of; all but the first day add up across deliveries."""
+    return [
+        F.min("order_date").alias("first_day"),
+        F.sum("quantity").alias("quantity"),
+        _money_sum("line_total").alias("revenue"),
+        _money_sum("line_profit").alias("profit"),
+        F.sum("discount_rate").alias("discount"),
+        F.count("discount_rate").alias("discounts"),
+        F.sum("unit_cost").alias("cost"),
+        F.count("unit_cost").alias("costs"),
+        F.sum("late_delivery_risk").alias("late"),
+        F.count(F.lit(1)).alias("lines"),
+    ]
+
+
+def merged_sums(sums: DataFrame, keys: list[str]) -> DataFrame:
+    """Sums of several deliveries as one row per group."""
+    added = [F.sum(c).alias(c) for c in sums.columns if c not in (*keys, "first_day")]
+    return sums.groupBy(*keys).agg(F.min("first_day").alias("first_day"), *added)
+
+
+def weekly_from_sums(sums: DataFrame, products: DataFrame) -> DataFrame:
+    """Weekly demand from the sums of each week, product and region and its number of ``orders``."""
+    return sums.join(products.select("product_id", "product_name", "category"), "product_id").select(
         "week_start",
-        F.year("_first_day").alias("year"),
-        monday_week_number(F.col("_first_day")).alias("week_num"),
+        F.year("first_day").alias("year"),
+        monday_week_number(F.col("first_day")).alias("week_num"),
         "product_id",
         "product_name",
         "category",
         "region",
-        "total_quantity",
-        "total_revenue",
-        "total_profit",
-        "avg_discount_rate",
-        "order_count",
-        "late_delivery_pct",
+        F.col("quantity").cast(LongType()).alias("total_quantity"),
+        F.col("revenue").cast(DecimalType(38, 2)).alias("total_revenue"),
+        F.col("profit").cast(DecimalType(38, 2)).alias("total_profit"),
+        ratio_rounded(F.col("discount"), F.col("discounts"), 4, num_scale=4).alias("avg_discount_rate"),
+        F.col("orders").alias("order_count"),
+        pct_ratio_rounded(F.col("late"), F.col("lines"), 2).alias("late_delivery_pct"),
     )
 
 
-def monthly_demand(fact: DataFrame, products: DataFrame) -> DataFrame:
-    """Units, revenue, profit, mean unit cost and distinct orders per month, product and region."""
-    grouped = (
-        fact.withColumns({"year": F.year("order_date"), "month": F.month("order_date")})
-        .groupBy("year", "month", "product_id", "region")
-        .agg(
-            F.sum("quantity").cast(LongType()).alias("total_quantity"),
-            _money_sum("line_total").alias("total_revenue"),
-            _money_sum("line_profit").alias("total_profit"),
-            ratio_rounded(F.sum("unit_cost"), F.count("unit_cost"), 4, num_scale=2).alias("avg_unit_cost"),
-            F.count_distinct("order_id").alias("order_count"),
-        )
-    )
-    return grouped.join(products.select("product_id", "product_name", "category"), "product_id").select(
-        "year",
-        "month",
+def monthly_from_sums(sums: DataFrame, products: DataFrame) -> DataFrame:
+    """Monthly demand from the sums of each month, product and region and its number of ``orders``."""
+    return sums.join(products.select("product_id", "product_name", "category"), "product_id").select(
+        F.year("first_day").alias("year"),
+        F.month("first_day").alias("month"),
         "product_id",
         "product_name",
         "category",
         "region",
-        "total_quantity",
-        "total_revenue",
-        "total_profit",
-        "avg_unit_cost",
-        "order_count",
+        F.col("quantity").cast(LongType()).alias("total_quantity"),
+        F.col("revenue").cast(DecimalType(38, 2)).alias("total_revenue"),
+        F.col("profit").cast(DecimalType(38, 2)).alias("total_profit"),
+        ratio_rounded(F.col("cost"), F.col("costs"), 4, num_scale=2).alias("avg_unit_cost"),
+        F.col("orders").alias("order_count"),
     )
 
 
+def _demand_sums(fact: DataFrame, period: str, start: F.Column) -> DataFrame:
+    orders = F.count_distinct("order_id").alias("orders")
+    return fact.withColumn(period, start).groupBy(period, "product_id", "region").agg(*line_sums(), orders)
+
+
+def weekly_demand(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Units, revenue, profit, discount, orders and late share per Monday week, product and region."""
+    return weekly_from_sums(_demand_sums(fact, "week_start", week_start(F.col("order_date"))), products)
+
+
+def monthly_demand(fact: DataFrame, products: DataFrame) -> DataFrame:
+    """Units, revenue, profit, mean unit cost and distinct orders per month, product and region."""
+    return monthly_from_sums(_demand_sums(fact, "month_start", month_start(F.col("order_date"))), products)
+
+
 def spread_series(rows: DataFrame, keys=SERIES_KEYS) -> DataFrame:
     """Hash-partition rows by series into a fixed number of partitions for a grouped map.
 

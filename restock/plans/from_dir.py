@@ -387,12 +387,12 @@ def demand_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Table sizes after order_line_batch has been merged into the store of order_lines."""
     from restock.plans import jobs
 
-    stored = _run_dir(spark, "load")
-    jobs.demand_tables_job(spark, readers.table_path(data_dir, "order_lines"), stored)
-    return jobs.incremental_reload_job(spark, stored, readers.table_path(data_dir, "order_line_batch"),
-                                       _run_dir(spark, "reload"))
+    store = _run_dir(spark, "store")
+    jobs.incremental_reload_job(spark, store, readers.table_path(data_dir, "order_lines"))
+    return jobs.incremental_reload_job(spark, store, readers.table_path(data_dir, "order_line_batch"))
 
 
 def feature_build_job(spark: SparkSession, data_dir: str) -> DataFrame:

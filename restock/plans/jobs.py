@@ -9,10 +9,9 @@ marker is present, and an unfinished one is overwritten.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from restock.functions.columns import week_start
 from restock.operators import audit, cleaning, demand, features, impact, inventory
+from restock.plans.demand_store import DemandStore
 from restock.sources import readers, storage
 
 LOAD_STAGES = ("dim_products", "dim_geography", "fact_order_lines", "agg_weekly_demand", "agg_monthly_sku")
@@ -74,56 +73,20 @@ def load_upsert(stored: DataFrame, recomputed: DataFrame, keys: list[str]) -> Da
     return kept.unionByName(recomputed)
 
 
-def _with_group_keys(fact: DataFrame, keys: list[str]) -> DataFrame:
-    """Fact lines with the weekly or monthly group key columns added."""
-    if keys == WEEKLY_KEYS:
-        return fact.withColumn("week_start", week_start(F.col("order_date")))
-    return fact.withColumns({"year": F.year("order_date"), "month": F.month("order_date")})
+def incremental_reload_job(spark: SparkSession, store_dir: str, lines_path: str, delivery: int | None = None) -> DataFrame:
+    """Merge a delivery of order lines into the demand store under ``store_dir``, in place.
 
+    Stored dimension and fact rows win; only new keys are added. Files of weeks and months
+    that the delivery doesn't touch stay as they are. Merging the same lines again changes
+    nothing. A job that is started again after a failure names the ``delivery`` it was
+    merging; without it, the lines get the next number.
 
-def _recompute(fact: DataFrame, products: DataFrame, new_fact: DataFrame, new_products: DataFrame,
-               keys: list[str], rollup, stored: DataFrame) -> DataFrame:
-    """Upsert the groups touched by new lines, or by stored lines of newly dimensioned products."""
-    touched = _with_group_keys(new_fact, keys).select(*keys)
-    revived = _with_group_keys(fact.join(new_products.select("product_id"), "product_id", "left_semi"), keys)
-    affected = touched.unionByName(revived.select(*keys)).distinct()
-    in_scope = _with_group_keys(fact, keys).join(affected, keys, "left_semi").select(*fact.columns)
-    return load_upsert(stored, rollup(in_scope, products), keys)
-
-
-def incremental_reload_job(spark: SparkSession, stored_dir: str, batch_path: str, out_dir: str) -> DataFrame:
-    """Merge a later delivery into stored load tables, writing the merged tables to ``out_dir``.
-
-    Stored dimension and fact rows win; only new keys are added. Weekly and
-    monthly rows are recomputed only for the groups the new lines touch (and for
-    stored lines of products that only now get a dimension row) and replace the
-    stored rows with those keys. Running it again with the same delivery over its
-    own output changes nothing.
+    Returns (table_name, row_count) for the delivered lines and the five merged tables.
     """
-    stored = {name: spark.read.parquet(f"{stored_dir}/{name}") for name in LOAD_STAGES}
-    raw = readers.read_raw_order_lines(spark, batch_path)
-    batch = readers.parse_order_dates(raw)
-    new_products = cleaning.dim_products(batch).join(stored["dim_products"].select("product_id"), "product_id",
-                                                     "left_anti")
-    new_fact = cleaning.fact_order_lines(batch).join(stored["fact_order_lines"].select("order_item_id"),
-                                                     "order_item_id", "left_anti")
-    t: dict[str, DataFrame] = {}
-    t["dim_products"] = _stage(spark, out_dir, "dim_products",
-                               lambda: stored["dim_products"].unionByName(new_products), None)
-    t["dim_geography"] = _stage(spark, out_dir, "dim_geography", lambda: load_insert_if_absent(
-        stored["dim_geography"], cleaning.dim_geography(batch), "market"), None)
-    t["fact_order_lines"] = _stage(spark, out_dir, "fact_order_lines",
-                                   lambda: stored["fact_order_lines"].unionByName(new_fact), None)
-    # New ids and products are read back from the merged tables, so the recompute
-    # does not depend on re-deriving them from the stored folder.
-    added = t["fact_order_lines"].join(stored["fact_order_lines"].select("order_item_id"), "order_item_id",
-                                       "left_anti")
-    added_products = t["dim_products"].join(stored["dim_products"].select("product_id"), "product_id", "left_anti")
-    for name, keys, rollup in (("agg_weekly_demand", WEEKLY_KEYS, demand.weekly_demand),
-                               ("agg_monthly_sku", MONTHLY_KEYS, demand.monthly_demand)):
-        t[name] = _stage(spark, out_dir, name, lambda k=keys, r=rollup, n=name: _recompute(
-            t["fact_order_lines"], t["dim_products"], added, added_products, k, r, stored[n]), None)
-    return _row_counts(raw, t)
+    raw = readers.read_raw_order_lines(spark, lines_path)
+    store = DemandStore(spark, store_dir)
+    store.merge(readers.parse_order_dates(raw), store.next_delivery() if delivery is None else delivery)
+    return _row_counts(raw, dict(zip(LOAD_STAGES, (store.products, store.geography, store.fact, store.weekly, store.monthly))))
 
 
 class MissingColumnsError(ValueError):

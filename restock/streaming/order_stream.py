@@ -1,33 +1,23 @@
 """Keep the fact and weekly demand current from order lines arriving as a stream.
 
-The stream is read with Structured Streaming (file source, explicit schema) and
-each micro-batch is merged with ``foreachBatch``:
-
-* the fact takes, per order_item_id, the batch's earliest valid delivery, and
-  only when the id is not stored yet; lines are never dropped for lateness;
-* the product dimension takes each product's first qualifying line, only for
-  products not stored yet;
-* weekly demand recomputes every week a batch touches (including old weeks of
-  late lines and weeks of lines whose product only now gets a dimension row)
-  from the stored fact, and overwrites just those week partitions.
-
-Every step is insert-if-absent or a recompute from stored truth, so replaying a
-micro-batch after a failure changes nothing; the streaming checkpoint makes a
-restarted query resume after the last committed batch.
+The stream is read with Structured Streaming (file source, explicit schema), and each
+micro-batch is a delivery to a demand store (``restock.plans.demand_store``): the fact takes,
+per order_item_id, the first valid delivery, and weekly demand follows in the weeks that
+the batch touches, old weeks of late lines included. Lines are never dropped for lateness.
+
+A batch that runs again after a failure replaces what it wrote before, and the streaming
+checkpoint makes a restarted query resume after the last committed batch.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from restock.functions.columns import week_start
-from restock.operators import cleaning, demand
+from restock.plans.demand_store import WEEK, DemandStore
 from restock.sources.readers import parse_order_dates
 from restock.sources.schemas import ORDER_LINE_SCHEMA
-from restock.sources.storage import exists
-
-WEEKLY_ORDER = list(demand.WEEKLY_COLUMNS)
 
 
 def read_order_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
@@ -39,79 +29,30 @@ def read_order_stream(spark: SparkSession, source_dir: str, max_files_per_trigge
     )
 
 
-def _stored(spark: SparkSession, path: str) -> DataFrame | None:
-    return spark.read.parquet(path) if exists(spark, path) else None
-
-
-def _insert_new(spark: SparkSession, rows: DataFrame, path: str, key: str, partition_by: str | None = None) -> None:
-    stored = _stored(spark, path)
-    if stored is not None:
-        rows = rows.join(stored.select(key), key, "left_anti")
-    if partition_by:
-        # One file per partition value and batch instead of one per task and value.
-        rows = rows.repartition(partition_by)
-    writer = rows.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(partition_by)
-    writer.parquet(path)
-
-
-def merge_fact_batch(spark: SparkSession, batch: DataFrame, fact_path: str) -> None:
-    """Insert the batch's first valid delivery of each id not yet in the fact."""
-    _insert_new(spark, cleaning.fact_order_lines(parse_order_dates(batch)), fact_path, "order_item_id")
+def _run(stream: DataFrame, merge: Callable[[DataFrame, int], None], checkpoint: str) -> None:
+    """Merge every file present, batch by batch, resuming from the checkpoint."""
+    (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
+     .trigger(availableNow=True).start().awaitTermination())
 
 
 def ingest_fact_stream(spark: SparkSession, source_dir: str, out_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
-    """Run the fact stream over every file present, resuming from its checkpoint; returns the fact."""
-    fact_path = f"{out_dir}/fact_order_lines"
-    query = (
-        read_order_stream(spark, source_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda df, _batch_id: merge_fact_batch(spark, df, fact_path))
-        .option("checkpointLocation", f"{out_dir}/_checkpoint_fact")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return spark.read.parquet(fact_path).select(*cleaning.FACT_COLUMNS)
+    """Run the fact stream over every file present; returns the fact."""
+    store = DemandStore(spark, out_dir)
+    _run(read_order_stream(spark, source_dir, max_files_per_trigger),
+         lambda batch, number: store.merge_lines(parse_order_dates(batch), number), f"{out_dir}/_checkpoint_fact")
+    return store.fact
 
 
 def merge_weekly_batch(spark: SparkSession, batch: DataFrame, out_dir: str, batch_id: int) -> None:
-    """Update fact, products and the touched week partitions of weekly demand.
-
-    Touched are the weeks of the batch's lines, and those of stored lines whose product
-    only this batch describes. Products keep the number of the batch that brought them, so
-    a batch that runs again after a failure finds the same weeks.
-    """
+    """Update the fact, the dimensions and the touched weeks of demand."""
     lines = parse_order_dates(batch).persist()
-    fact_path, products_path, weekly_path = (f"{out_dir}/{n}" for n in ("fact", "products", "weekly"))
-    batch_fact = cleaning.fact_order_lines(lines).withColumn("order_week", week_start(F.col("order_date")))
-    _insert_new(spark, batch_fact, fact_path, "order_item_id", partition_by="order_week")
-    described = cleaning.dim_products(lines).withColumn("added_in", F.lit(batch_id).cast("long"))
-    _insert_new(spark, described, products_path, "product_id")
-    fact = spark.read.parquet(fact_path)
-    products = spark.read.parquet(products_path)
-    added = products.where(F.col("added_in") == batch_id).select("product_id")
-    touched = batch_fact.select("order_week").unionByName(
-        fact.join(added, "product_id", "left_semi").select("order_week")
-    ).distinct()
-    in_scope = fact.join(touched, "order_week", "left_semi").select(*cleaning.FACT_COLUMNS)
-    weekly = demand.weekly_demand(in_scope, products)
-    (weekly.repartition("week_start").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("week_start").parquet(weekly_path))
+    DemandStore(spark, out_dir).merge(lines, batch_id, (WEEK,))
     lines.unpersist()
 
 
 def weekly_demand_stream(spark: SparkSession, source_dir: str, out_dir: str,
                          max_files_per_trigger: int = 1) -> DataFrame:
     """Run the weekly-demand stream over every file present; returns the weekly table."""
-    query = (
-        read_order_stream(spark, source_dir, max_files_per_trigger)
-        .writeStream.foreachBatch(lambda df, batch_id: merge_weekly_batch(spark, df, out_dir, batch_id))
-        .option("checkpointLocation", f"{out_dir}/_checkpoint_weekly")
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    weekly = spark.read.parquet(f"{out_dir}/weekly")
-    return weekly.select(F.col("week_start").cast("date").alias("week_start"),
-                         *[c for c in WEEKLY_ORDER if c != "week_start"])
+    _run(read_order_stream(spark, source_dir, max_files_per_trigger),
+         lambda batch, number: merge_weekly_batch(spark, batch, out_dir, number), f"{out_dir}/_checkpoint_weekly")
+    return DemandStore(spark, out_dir).weekly

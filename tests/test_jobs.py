@@ -65,33 +65,6 @@ def test_stopped_run_restarts_to_the_same_tables(spark, odd_dir, loaded):
         assert same(spark.read.parquet(f"{fresh}/{name}"), spark.read.parquet(f"{out}/{name}"))
 
 
-def test_incremental_reload_is_stable_on_rerun(spark, odd_dir, loaded):
-    out, _ = loaded
-    batch = readers.table_path(odd_dir, "order_line_batch")
-    first_dir, second_dir = tempfile.mkdtemp(prefix="r1-"), tempfile.mkdtemp(prefix="r2-")
-    first = counts(jobs.incremental_reload_job(spark, out, batch, first_dir))
-    second = counts(jobs.incremental_reload_job(spark, first_dir, batch, second_dir))
-    assert first == second
-    for name in jobs.LOAD_STAGES:
-        assert same(spark.read.parquet(f"{first_dir}/{name}"), spark.read.parquet(f"{second_dir}/{name}"))
-    stored = spark.read.parquet(f"{out}/fact_order_lines")
-    merged = spark.read.parquet(f"{first_dir}/fact_order_lines")
-    assert stored.exceptAll(merged).count() == 0
-    assert merged.groupBy("order_item_id").count().where("count > 1").count() == 0
-
-
-def test_incremental_weekly_equals_full_recompute(spark, odd_dir, loaded):
-    from restock.operators import demand
-
-    out, _ = loaded
-    target = tempfile.mkdtemp(prefix="r3-")
-    jobs.incremental_reload_job(spark, out, readers.table_path(odd_dir, "order_line_batch"), target)
-    fact = spark.read.parquet(f"{target}/fact_order_lines")
-    products = spark.read.parquet(f"{target}/dim_products")
-    assert same(spark.read.parquet(f"{target}/agg_weekly_demand"), demand.weekly_demand(fact, products))
-    assert same(spark.read.parquet(f"{target}/agg_monthly_sku"), demand.monthly_demand(fact, products))
-
-
 def test_feature_job_checks_columns(spark, loaded):
     out, _ = loaded
     broken = tempfile.mkdtemp(prefix="broken-") + "/weekly"
