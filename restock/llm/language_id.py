@@ -24,8 +24,8 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 BUCKET_BITS = 16
 ORDERS = 3
-#: Languages a model may tell apart; with it the matrix takes at most 64 MB.
-MAX_LANGUAGES = 256
+#: Log probabilities in a model, 64 MB of them. With more than 256 languages, n-grams share buckets.
+MATRIX_BITS = 24
 #: Characters hashed at once, so that memory doesn't grow with a text's length.
 PIECE = 1 << 20
 
@@ -34,6 +34,7 @@ class LanguageModel(NamedTuple):
     languages: list[str]
     priors: np.ndarray
     log_probs: np.ndarray
+    shift: int  # bits that bucket numbers lose
 
 
 def gram_buckets(text: str) -> Iterator[np.ndarray]:
@@ -80,28 +81,32 @@ def train(docs: DataFrame, smoothing: float = 0.5) -> LanguageModel:
     """Learn from every row of ``docs`` (text, lang) that has both."""
     rows = docs.select("text", "lang").where("text is not null and lang is not null")
     counted = (rows.mapInArrow(_count_batches, "lang string, bucket int, n long")
-               .groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
-    counted = counted.checkpoint()
-    languages = [r.lang for r in counted.select("lang").distinct().orderBy("lang").limit(MAX_LANGUAGES + 1).collect()]
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} languages to tell apart")
-    table = counted.toPandas()
+               .groupBy("lang", "bucket").agg(F.sum("n").alias("n"))).checkpoint()
+    languages = [r.lang for r in counted.select("lang").distinct().orderBy("lang").collect()]
+    shift = max(0, BUCKET_BITS + (len(languages) - 1).bit_length() - MATRIX_BITS) if languages else 0
+    # The number of documents, in bucket -1, keeps its place when bits are dropped.
+    table = counted.groupBy("lang", F.shiftright("bucket", shift).alias("bucket")).agg(F.sum("n").alias("n")).toPandas()
     column = {lang: i for i, lang in enumerate(languages)}
-    matrix = np.full((1 << BUCKET_BITS, len(languages)), smoothing)
+    matrix = np.full((1 << BUCKET_BITS - shift, len(languages)), smoothing)
     documents = np.ones(len(languages))
     where = table["lang"].map(column).to_numpy(int)
     whole = (table["bucket"] == -1).to_numpy()
     np.add.at(matrix, (table["bucket"].to_numpy()[~whole], where[~whole]), table["n"].to_numpy()[~whole])
     documents[where[whole]] = table["n"].to_numpy()[whole]
     return LanguageModel(languages, np.log(documents / documents.sum()),
-                         np.log(matrix / matrix.sum(axis=0)).astype(np.float32))
+                         np.log(matrix / matrix.sum(axis=0)).astype(np.float32), shift)
 
 
 def classify(text: str, model: LanguageModel) -> tuple[str, float]:
     """The most probable language of a text and its posterior probability."""
     total = model.priors.astype(float).copy()
     for buckets in gram_buckets(text):
-        total += np.take(model.log_probs, buckets, axis=0).sum(axis=0, dtype=float)
+        buckets = buckets >> np.uint32(model.shift)
+        if len(buckets) < len(model.log_probs):
+            total += np.take(model.log_probs, buckets, axis=0).sum(axis=0, dtype=float)
+        else:
+            # A long text has most n-grams often, so each is weighed by its count.
+            total += np.bincount(buckets, minlength=len(model.log_probs)) @ model.log_probs
     best = int(np.argmax(total))
     return model.languages[best], float(1 / np.exp(total - total[best]).sum())
 

@@ -102,8 +102,9 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, float], b
     plan.join(ends, names, "left").write.parquet(path)
     taken_again = (F.col("last_slice").isNull() & (F.col("rest") > 1e-6)) | (F.col("slice") < F.col("last_slice")) | (
         (F.col("slice") == F.col("last_slice")) & (F.col("key") <= F.col("last_key")))
-    chosen = (docs.drop("epoch").withColumns(leaf).join(spark.read.parquet(path), names)
+    kept = [c for c in docs.columns if c != "epoch"]
+    documents = docs.select(F.struct(*kept).alias("row"), "doc_id", *[c.alias(n) for n, c in leaf.items()])
+    chosen = (documents.join(spark.read.parquet(path), names)
               .withColumn("key", key(F.col("whole") + 1)).withColumn("slice", part())
               .withColumn("epochs", F.col("whole") + F.coalesce(taken_again, F.lit(False)).cast("int")))
-    kept = [c for c in docs.columns if c != "epoch"]
-    return chosen.where("epochs > 0").select(*kept, F.explode(F.sequence(F.lit(1), F.col("epochs"))).alias("epoch"))
+    return chosen.where("epochs > 0").select("row.*", F.explode(F.sequence(F.lit(1), F.col("epochs"))).alias("epoch"))

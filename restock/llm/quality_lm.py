@@ -29,6 +29,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from restock.sources.storage import new_run_dir
+
 ORDER = 4
 BITS = 21  # of a character's number, its code point plus one; 0 stands for no character
 SYMBOL = (1 << BITS) - 1
@@ -37,8 +39,6 @@ CHARACTERS = 0x110000
 PRIOR_SYMBOLS = 500
 #: The limit lies so many quartile distances above the upper quartile.
 FENCE = 4.0
-#: Languages with limits of their own, the most frequent ones; the others share one.
-MAX_LANGUAGES = 256
 #: One trusted text in so many is kept from the model.
 HELD_OUT = 5
 PIECE = 1 << 20
@@ -194,34 +194,36 @@ def _scored(chunk: pa.Table, model: pa.Table) -> pa.Table:
 
 
 def total_surprise(docs: DataFrame, model: DataFrame) -> DataFrame:
-    """(row_key, total): summed surprise of each text's characters in nats, for texts that aren't null or empty."""
+    """(row_key, total): summed surprise of each text's characters in nats, for texts that aren't null or empty.
+
+    Rows that share a key, which is made from their text, share one result.
+    """
     texts = docs.select("row_key", "text").where("text is not null and text <> ''")
     chunks = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // CHUNK + 1
     dealt = texts.select(F.pmod("row_key", F.lit(chunks)).alias("chunk"), "row_key", "text").repartition("chunk")
     kind = "chunk long, context long, symbol int"
     found = dealt.groupBy("chunk").applyInArrow(_wanted, kind).join(model, GRAM)
     # Texts of which the model knows nothing are scored too.
-    return dealt.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(
-        _scored, "row_key long, total double").distinct()
+    scored = dealt.groupBy("chunk").cogroup(found.groupBy("chunk")).applyInArrow(_scored, "row_key long, total double")
+    return scored.groupBy("row_key").agg(F.max("total").alias("total"))
 
 
 def language_limits(scored: DataFrame) -> DataFrame:
     """Highest surprise that is kept, per language label; the row without a label is for all others.
 
-    ``scored`` has the trusted documents' ``lang``, ``digest`` of the text and ``surprise``, and
-    whether the text is ``unseen`` by the model. Unseen texts set the upper quartile, if there are
-    any; the quartile distance is the larger one of theirs and that of all, which are more.
+    ``scored`` has the trusted documents' language label ``known``, ``digest`` of the text,
+    ``surprise``, and whether the text is ``unseen`` by the model. Unseen texts set the upper
+    quartile, if there are any; the quartile distance is the larger one of theirs and that of all, which are more.
     """
     # Rounded scores have few distinct values, so their counts are small and give exact quartiles.
     quartiles = lambda n: F.percentile("surprise", F.array(F.lit(0.25), F.lit(0.75)), F.col(n))
     found = [F.coalesce(quartiles("fresh"), quartiles("n")).alias("q"), quartiles("n").alias("all")]
     spread = F.greatest(F.col("q")[1] - F.col("q")[0], F.col("all")[1] - F.col("all")[0], F.lit(0.005))
     limit = (F.col("q")[1] + FENCE * spread).alias("limit")
-    texts = scored.select(F.coalesce("lang", F.lit("")).alias("known"), "digest", "surprise", "unseen").distinct()
+    texts = scored.select("known", "digest", "surprise", "unseen").distinct()
     rows = texts.groupBy("known", "surprise").agg(F.count("*").alias("n"), F.count_if("unseen").alias("fresh")).checkpoint()
-    own = rows.groupBy("known").agg(*found, F.sum("n").alias("texts"))
     rest = rows.agg(*found).select(F.lit(None).cast("string").alias("known"), limit)
-    return own.orderBy(F.desc("texts"), "known").limit(MAX_LANGUAGES).select("known", limit).unionByName(rest)
+    return rows.groupBy("known").agg(*found).select("known", limit).unionByName(rest)
 
 
 def quality_classifier(docs: DataFrame, trusted: DataFrame) -> DataFrame:
@@ -230,25 +232,32 @@ def quality_classifier(docs: DataFrame, trusted: DataFrame) -> DataFrame:
     ``trusted`` holds those of ``docs``, by doc_id, that the model and the limits are learned
     from. Columns of ``docs`` with the names of the added ones are replaced.
     """
-    keyed = docs.withColumn("row_key", F.xxhash64("doc_id", "text"))
+    judged = judge(docs, trusted, docs.columns)
+    added = ["perplexity", "perplexity_limit", "kept"]
+    return judged.select(*[F.col("row")[c].alias(c) for c in docs.columns if c not in added], *added)
+
+
+def judge(docs: DataFrame, trusted: DataFrame, columns: list[str]) -> DataFrame:
+    """(row, perplexity, perplexity_limit, kept): as ``quality_classifier``, with the named columns of each document in ``row``."""
     unseen = F.pmod(F.xxhash64("text"), F.lit(HELD_OUT)) == 0
+    # What is needed of a text is taken here, so that it needn't travel unless it is among the columns.
+    keyed = docs.select(F.struct(*columns).alias("row"), "doc_id", F.coalesce("lang", F.lit("")).alias("known"),
+                        F.xxhash64("doc_id", "text").alias("row_key"), F.length("text").alias("size"), "text",
+                        F.xxhash64(F.lit(1), "text").alias("digest"), unseen.alias("unseen"))
     totals = total_surprise(keyed, train(trusted.where(~unseen))).checkpoint()
-    scored = keyed.join(totals, "row_key", "left")
-    learned = (scored.select("doc_id", "lang", F.sha2("text", 256).alias("digest"), F.length("text").alias("size"), "total", unseen.alias("unseen"))
-               .join(trusted.select("doc_id"), "doc_id", "left_semi").where("total is not null").checkpoint())
+    learned = (keyed.select("doc_id", "known", "row_key", "size", "digest", "unseen").join(trusted.select("doc_id"), "doc_id", "left_semi")
+               .join(totals, "row_key").checkpoint())
     average = learned.agg(F.sum("total") / F.sum("size")).first()[0] or float(np.log(CHARACTERS))
     # Mean surprise per character in nats.
-    mean = lambda size: F.round((F.col("total") + PRIOR_SYMBOLS * average) / (size + PRIOR_SYMBOLS), 3)
-    limits = language_limits(learned.withColumn("surprise", mean(F.col("size")))).collect()  # at most MAX_LANGUAGES + 1 rows
-    known = {r.known: r.limit for r in limits if r.known is not None}
-    rest = next((r.limit for r in limits if r.known is None), None)
-    limit = F.lit(float("inf") if rest is None else rest)
-    if known:
-        table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
-        limit = F.coalesce(F.try_element_at(table, F.coalesce("lang", F.lit(""))), limit)
-    surprise = mean(F.length("text"))
-    added = {"perplexity": F.exp(surprise), "perplexity_limit": F.exp(limit), "kept": F.coalesce(surprise <= limit, F.lit(False))}
-    return scored.withColumns(added).drop("row_key", "total")
+    mean = F.round((F.col("total") + PRIOR_SYMBOLS * average) / (F.col("size") + PRIOR_SYMBOLS), 3)
+    path = new_run_dir(docs.sparkSession, "limits")
+    language_limits(learned.withColumn("surprise", mean)).write.parquet(path)
+    limits = docs.sparkSession.read.parquet(path)
+    rest = limits.where("known is null").first()
+    limit = F.coalesce("limit", F.lit(float("inf") if rest is None or rest.limit is None else rest.limit))
+    scored = keyed.drop("text").join(totals, "row_key", "left").join(limits, "known", "left").withColumn("surprise", mean)
+    return scored.select("row", F.exp("surprise").alias("perplexity"), F.exp(limit).alias("perplexity_limit"),
+                         F.coalesce(F.col("surprise") <= limit, F.lit(False)).alias("kept"))
 
 
 def trusted_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:

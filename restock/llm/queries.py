@@ -127,8 +127,8 @@ def _token_digests(docs: DataFrame, rank_file: str | None) -> DataFrame:
 def document_perplexity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document under a model of trusted text, its language's limit and the verdict."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
-    judged = quality_lm.quality_classifier(docs.select("doc_id", "lang", "text"), quality_lm.trusted_documents(docs, labels))
-    return judged.select("doc_id", "lang", "perplexity", "perplexity_limit", "kept")
+    judged = quality_lm.judge(docs, quality_lm.trusted_documents(docs, labels), ["doc_id", "lang"])
+    return judged.select("row.*", "perplexity", "perplexity_limit", "kept")
 
 
 def page_urls(spark: SparkSession, data_dir: str) -> DataFrame:
