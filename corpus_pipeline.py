@@ -19,33 +19,34 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataF
     """Drop documents whose perplexity under trusted text is too high for their language."""
     ensure_checkpoint_dir(spark)
     trusted = quality_lm.trusted_documents(docs, spark.read.parquet(table_path(data_dir, "labels")))
-    return quality_lm.quality_classifier(docs, trusted).where("kept").select(*docs.columns)
+    return quality_lm.judge(docs, trusted, docs.columns).where("kept").select("row.*")
 
 
 def number_rows(spark: SparkSession, docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The documents with a ``_row`` of their own, and (doc_id, text) with ids that no two rows share.
+    """(number, row) for each document, and (doc_id, text) with ids that no two rows share.
 
     These ids sort like doc_id, rows without one last. The rows are written and read again, so a
     task that runs twice can't number them differently.
     """
     path = new_run_dir(spark, "rows") + "/documents"
-    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    docs.select(F.monotonically_increasing_id().alias("number"), F.struct(*docs.columns).alias("row")).write.parquet(path)
     rows = spark.read.parquet(path)
-    return rows, rows.select(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row").alias("doc_id"), "text")
+    doc_id = F.struct(F.col("row.doc_id").isNull().alias("unnamed"), "row.doc_id", "number")
+    return rows, rows.select(doc_id.alias("doc_id"), "row.text")
 
 
 def drop_exact_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each group of equal texts."""
     rows, keyed = number_rows(spark, docs)
-    dropped = exact_dedup.exact_duplicates(keyed).where("not kept").select("doc_id._row")
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    dropped = exact_dedup.exact_duplicates(keyed).where("not kept").select("doc_id.number")
+    return rows.join(dropped, "number", "left_anti").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one row of each near-duplicate component."""
     rows, keyed = number_rows(spark, docs)
-    dropped = simhash.near_duplicates(keyed).where("doc_id <> component_id").select("doc_id._row")
-    return rows.join(dropped, "_row", "left_anti").select(*docs.columns)
+    dropped = simhash.near_duplicates(keyed).where("doc_id <> component_id").select("doc_id.number")
+    return rows.join(dropped, "number", "left_anti").select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
