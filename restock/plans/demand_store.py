@@ -136,16 +136,18 @@ class DemandStore:
         # One value for each week or month of the calendar.
         touched = {r[0] for r in lines.select(period.column).distinct().collect()}
         counted = self.read(orders).where(F.col(period.column).isin(touched) & ~mine).drop("delivery")
-        first = lines.select(*keys, "order_id").distinct().join(counted, [*keys, "order_id"], "left_anti")
+        first = lines.select(*keys, "order_id").distinct().join(counted, [*keys, "order_id"], "left_anti").persist()
         self._replace(orders, first.withColumn("delivery", F.lit(delivery)), period.column, "delivery")
-        added = self.read(orders).where(F.col(period.column).isin(touched) & mine).groupBy(*keys).agg(F.count("*").alias("orders"))
+        added = first.groupBy(*keys).agg(F.count("*").alias("orders"))
         brought = lines.groupBy(*keys).agg(*demand.line_sums()).join(added, keys, "left").fillna(0, ["orders"])
         self._replace(sums, brought.withColumn("delivery", F.lit(delivery)), period.column, "delivery")
+        first.unpersist()
+        stored = self.read(sums)
         described = self.read("products").where(mine).select("product_id")
-        named = self.read(sums).join(described, "product_id", "left_semi").select(period.column).distinct()
+        named = stored.join(described, "product_id", "left_semi").select(period.column).distinct()
         changed = touched | {r[0] for r in named.collect()}
         if changed:
-            current = self.read(sums).where(F.col(period.column).isin(changed)).drop("delivery")
+            current = stored.where(F.col(period.column).isin(changed)).drop("delivery")
             table = period.finish(demand.merged_sums(current, keys), self.products)
             if period.column not in table.columns:
                 table = table.withColumn(period.column, F.make_date("year", "month", F.lit(1)))
