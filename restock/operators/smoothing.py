@@ -3,8 +3,9 @@
 Each series is one group of a grouped map (``applyInPandas``): it holds one row per
 week however large the data grows, so a task never sees more than a few hundred
 rows. Inside a group the recurrence runs over all candidate (alpha, beta, gamma)
-at once as NumPy vectors; the candidate with the lowest one-step training error
-forecasts the test span, floored at 0.
+at once as NumPy vectors. The candidate with the lowest one-step training error is
+then refined, weights and starting values together, and forecasts the test span,
+floored at 0.
 
 Which method a series gets follows its length: seasonal smoothing needs two full
 seasons of training rows, trend-only smoothing needs n >= season + 8 rows, and
@@ -14,6 +15,7 @@ shorter eligible series take the flat fallback forecast.
 from __future__ import annotations
 
 import itertools
+from collections.abc import Callable
 
 import numpy as np
 import pandas as pd
@@ -25,7 +27,7 @@ from restock.operators.baselines import HOLT_WINTERS, short_series_fallback
 from restock.operators.demand import SERIES_KEYS, spread_series
 from restock.operators.splits import train_size_expr, with_positions
 
-# Candidate smoothing weights for level, trend and season.
+# Smoothing weights for level, trend and season from which the fit starts.
 ALPHAS = (0.05, 0.1, 0.2, 0.3, 0.5, 0.7)
 BETAS = (0.01, 0.05, 0.1, 0.2)
 GAMMAS = (0.05, 0.1, 0.2, 0.4)
@@ -45,40 +47,88 @@ SMOOTHING_SCHEMA = StructType(
 )
 
 
+# Refinement ends after so many steps, or when a step lowers the error by less than this share.
+REFINE_STEPS = 8
+REFINE_GAIN = 1e-4
+# Damping of the steps that are tried at once, from nearly a full Gauss-Newton step to a cautious one.
+DAMPING = (1e-3, 1e-2, 0.1, 1.0, 10.0)
+
+
+def refine(residuals: Callable[[np.ndarray], np.ndarray], start: np.ndarray, weights: int) -> np.ndarray:
+    """Parameters with the lowest squared error near ``start``, all changed at once (Levenberg-Marquardt).
+
+    ``residuals`` maps a row of parameters each to a column of errors. The first ``weights``
+    parameters stay between 0 and 1; the others, starting values, are free.
+    """
+    nudge = np.where(np.arange(len(start)) < weights, 1e-4, 1e-4 * np.maximum(np.abs(start), 1.0))
+    trials, best, error = start[None], start, np.inf
+    for _ in range(REFINE_STEPS):
+        # Each trial comes with one column for every parameter nudged, which give its derivatives.
+        columns = np.concatenate([trials[:, None], trials[:, None] + np.diag(nudge)], axis=1)
+        found = residuals(columns.reshape(-1, len(start))).reshape(-1, len(trials), len(start) + 1)
+        errors = (found[:, :, 0] ** 2).sum(axis=0)
+        at = int(np.argmin(errors))
+        if not errors[at] < error * (1 - REFINE_GAIN):
+            break
+        best, error = trials[at], errors[at]
+        slopes = (found[:, at, 1:] - found[:, at, :1]) / nudge
+        square = slopes.T @ slopes
+        weight = np.diag(square.diagonal() + 1e-12 * (1 + square.diagonal().max()))
+        trials = np.array([best - np.linalg.solve(square + d * weight, slopes.T @ found[:, at, 0]) for d in DAMPING])
+        trials[:, :weights] = np.clip(trials[:, :weights], 1e-3, 0.999)
+    return best
+
+
+def _best_paths(run: Callable, grid: np.ndarray, weights: int, origins: list[int]) -> list[np.ndarray]:
+    """Each origin's forecast by the parameters with the lowest error on the rows before it.
+
+    These are the grid's, or those refined from its best on the rows before the first origin.
+    """
+    errors, _ = run(grid, origins[:1])
+    best = grid[int(np.argmin((errors**2).sum(axis=0)))]
+    fitted = refine(lambda rows: run(rows, origins[:1])[0], best, weights)
+    errors, paths = run(np.vstack([grid, fitted]), origins)
+    totals = np.cumsum(errors**2, axis=0)
+    skipped = origins[-1] - len(errors)  # rows that only start the smoothing
+    return [path[int(np.argmin(totals[origin - skipped - 1]))] for origin, path in zip(origins, paths)]
+
+
 def holt_winters_paths(y: np.ndarray, m: int, origins: list[int], horizon: int,
-                       alphas=ALPHAS, betas=BETAS, gammas=GAMMAS) -> list[np.ndarray]:
+                       refit: bool = True) -> list[np.ndarray]:
     """Additive Holt-Winters forecasts of ``horizon`` steps from each origin, in ascending order.
 
-    An origin is the number of known rows, at least 2m; later rows don't affect its forecast,
-    and its smoothing weights are those with the lowest error so far. The trend starts from
-    the means of the first two seasons, the season from the first season's deviations from
-    that trend line, and the level at the line's end.
+    An origin is the number of known rows, at least 2m; later rows don't affect its forecast.
+    The trend starts from the means of the first two seasons, the season from the first
+    season's deviations from that trend line, and the level at the line's end. Smoothing
+    weights and the starting level and trend are then fitted to the known rows, for each origin
+    or, without ``refit``, for the first one.
     """
-    grid = np.array(list(itertools.product(alphas, betas, gammas)))
-    a, b, g = grid[:, 0], grid[:, 1], grid[:, 2]
+    if refit and len(origins) > 1:
+        return [holt_winters_paths(y, m, [origin], horizon)[0] for origin in origins]
     first, second = y[:m].mean(), y[m : 2 * m].mean()
     slope = (second - first) / m
     line = first + slope * (np.arange(m) - (m - 1) / 2)
-    level = np.full(len(grid), line[-1])
-    trend = np.full(len(grid), slope)
-    season = np.tile(y[:m] - line, (len(grid), 1))
-    sse = np.zeros(len(grid))
     steps = np.arange(1, horizon + 1)
-    paths, known = [], m
-    for origin in origins:
-        for t in range(known, origin):
-            idx = t % m
-            s_old = season[:, idx]
-            pred = level + trend + s_old
-            sse += (y[t] - pred) ** 2
-            new_level = a * (y[t] - s_old) + (1 - a) * (level + trend)
-            new_trend = b * (new_level - level) + (1 - b) * trend
-            season[:, idx] = g * (y[t] - level - trend) + (1 - g) * s_old
-            level, trend = new_level, new_trend
-        known = origin
-        best = int(np.argmin(sse))
-        paths.append(level[best] + steps * trend[best] + season[best, (origin + steps - 1) % m])
-    return paths
+
+    def run(rows: np.ndarray, origins: list[int]) -> tuple[np.ndarray, list[np.ndarray]]:
+        a, b, g, level, trend = rows.T
+        season = np.repeat((y[:m] - line)[:, None], len(rows), axis=1)
+        errors, paths = np.empty((origins[-1] - m, len(rows))), []
+        for t in range(m, origins[-1] + 1):
+            if t in origins:
+                paths.append((level + steps[:, None] * trend + season[(t + steps - 1) % m]).T)
+            if t == origins[-1]:
+                break
+            old = season[t % m]
+            ahead = level + trend
+            errors[t - m] = y[t] - ahead - old
+            new_level = a * (y[t] - old) + (1 - a) * ahead
+            season[t % m] = g * (y[t] - ahead) + (1 - g) * old
+            level, trend = new_level, b * (new_level - level) + (1 - b) * trend
+        return errors, paths
+
+    grid = np.array([(*w, line[-1], slope) for w in itertools.product(ALPHAS, BETAS, GAMMAS)])
+    return _best_paths(run, grid, 3, origins)
 
 
 def holt_winters_path(y: np.ndarray, m: int, horizon: int) -> np.ndarray:
@@ -90,32 +140,34 @@ def holt_winters_path(y: np.ndarray, m: int, horizon: int) -> np.ndarray:
 HOLT_START_ROWS = 13
 
 
-def holt_linear_paths(y: np.ndarray, origins: list[int], horizon: int, alphas=ALPHAS, betas=BETAS) -> list[np.ndarray]:
+def holt_linear_paths(y: np.ndarray, origins: list[int], horizon: int) -> list[np.ndarray]:
     """Holt's linear trend forecasts of ``horizon`` steps from each origin, in ascending order.
 
     Level and trend start from a least-squares line through the first known rows rather
     than the first difference, which on weekly counts is mostly noise and would be
-    extrapolated over the whole test span.
+    extrapolated over the whole test span. They are then fitted, along with the weights,
+    to the rows before the first origin.
     """
-    grid = np.array(list(itertools.product(alphas, betas)))
-    a, b = grid[:, 0], grid[:, 1]
     k = min(origins[0], HOLT_START_ROWS)
     slope, intercept = np.polyfit(np.arange(k, dtype=float), y[:k], 1)
-    level = np.full(len(grid), intercept - slope)
-    trend = np.full(len(grid), slope)
-    sse = np.zeros(len(grid))
-    paths, known = [], 0
-    for origin in origins:
-        for t in range(known, origin):
-            pred = level + trend
-            sse += (y[t] - pred) ** 2
-            new_level = a * y[t] + (1 - a) * (level + trend)
-            trend = b * (new_level - level) + (1 - b) * trend
-            level = new_level
-        known = origin
-        best = int(np.argmin(sse))
-        paths.append(level[best] + np.arange(1, horizon + 1) * trend[best])
-    return paths
+    steps = np.arange(1, horizon + 1)
+
+    def run(rows: np.ndarray, origins: list[int]) -> tuple[np.ndarray, list[np.ndarray]]:
+        a, b, level, trend = rows.T
+        errors, paths = np.empty((origins[-1], len(rows))), []
+        for t in range(origins[-1] + 1):
+            if t in origins:
+                paths.append((level + steps[:, None] * trend).T)
+            if t == origins[-1]:
+                break
+            ahead = level + trend
+            errors[t] = y[t] - ahead
+            new_level = a * y[t] + (1 - a) * ahead
+            level, trend = new_level, b * (new_level - level) + (1 - b) * trend
+        return errors, paths
+
+    grid = np.array([(*w, intercept - slope, slope) for w in itertools.product(ALPHAS, BETAS)])
+    return _best_paths(run, grid, 2, origins)
 
 
 def holt_linear_path(y: np.ndarray, horizon: int) -> np.ndarray:
@@ -129,7 +181,7 @@ def _fit_series(pdf: pd.DataFrame, season_length: int, trend_only: bool, one_ste
     y, test = pdf["y"].to_numpy(dtype=float), pdf.iloc[train_size:]
     origins, horizon = (list(range(train_size, len(y))), 1) if one_step else ([train_size], len(test))
     if not trend_only and train_size >= 2 * season_length:
-        paths, method = holt_winters_paths(y, season_length, origins, horizon), "seasonal"
+        paths, method = holt_winters_paths(y, season_length, origins, horizon, refit=False), "seasonal"
     else:
         paths, method = holt_linear_paths(y, origins, horizon), "trend"
     return pd.DataFrame(

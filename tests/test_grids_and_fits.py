@@ -3,10 +3,11 @@
 import datetime
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from restock.functions.columns import parse_date_text
-from restock.operators import reports
+from restock.operators import additive, reports, smoothing
 from restock.operators.demand import SERIES_KEYS, eligible_series
 from restock.operators.smoothing import holt_winters_path
 from restock.plans import from_dir
@@ -51,3 +52,37 @@ def test_dates_may_only_be_followed_by_a_time_of_day(spark):
 
 def test_unknown_query_label_has_no_rows(spark, sf001_dir):
     assert from_dir.analysis_query_by_label(spark, sf001_dir, "q99").count() == 0
+
+
+def test_fitted_smoothing_is_never_worse_than_its_start(monkeypatch):
+    rng, gains, refine = np.random.default_rng(8), [], smoothing.refine
+
+    def watched(residuals, start, weights):
+        fitted = refine(residuals, start, weights)
+        before, after = (residuals(np.array([start, fitted])) ** 2).sum(axis=0)
+        assert after <= before and (fitted[:weights] >= 0).all() and (fitted[:weights] <= 1).all()
+        gains.append(1 - after / max(before, 1e-9))
+        return fitted
+
+    monkeypatch.setattr(smoothing, "refine", watched)
+    weeks = np.arange(120)
+    for noise in (0, 1, 10, 100):
+        for demand in (weeks * 0.0, 50 + weeks * 1.0, 40 + 30 * np.sin(2 * np.pi * weeks / 52)):
+            demand = np.maximum(np.round(demand + rng.normal(0, noise, len(weeks))), 0)
+            smoothing.holt_winters_path(demand, 52, 8)
+            smoothing.holt_linear_path(demand, 8)
+    assert len(gains) == 24 and np.median(gains) > 0.01
+
+
+def test_additive_interval_covers_planted_demand():
+    # Made up for the test: growth, bends, seasons and normal noise; 95% of the test weeks should lie inside.
+    rng, weeks, inside = np.random.default_rng(9), np.arange(208), []
+    start = datetime.date(2021, 1, 4)
+    for n in range(80):
+        mean = 200 + 0.2 * weeks + 30 * np.sin(2 * np.pi * weeks / 52.18 + n) + (n % 3 == 0) * 0.6 * np.maximum(0, weeks - 60)
+        rows = pd.DataFrame({"product_id": "P", "region": "R", "week_start": [start + datetime.timedelta(weeks=int(w)) for w in weeks],
+                             "y": np.round(mean + rng.normal(0, 3 + n % 17, len(weeks))).astype(int), "train_size": 156,
+                             "holidays": [[] for _ in weeks]})
+        out = additive.fit_additive(rows)
+        inside.append(((out.actual >= out.forecast_lower) & (out.actual <= out.forecast_upper)).mean())
+    assert 0.93 < np.mean(inside) < 0.97
