@@ -118,10 +118,10 @@ def _full_grid(df: DataFrame, row_key: str, col_key: str, value: str, out: str)
     spellings that differ in case are separate keys.
     """
     sums = df.groupBy(row_key, col_key).agg(F.sum(value).alias(out)).withColumn("_present", F.lit(True))
-    # Both keys are bounded (weeks, categories, regions), and so is the table of their pairs.
-    whole = Window.partitionBy(F.lit(0))
-    pairs = (sums.select(F.col(row_key).alias("_row"), F.collect_set(col_key).over(whole).alias("_all"))
-             .select("_row", F.explode("_all").alias("_col")).distinct())
+    # Both keys are bounded (weeks, categories, regions), and the pairs are what is returned.
+    whole = F.collect_list("_own").over(Window.partitionBy(F.lit(0)))
+    rows = sums.groupBy(F.col(row_key).alias("_row")).agg(F.collect_set(col_key).alias("_own"))
+    pairs = rows.select("_row", whole.alias("_all")).select("_row", F.explode(F.array_distinct(F.flatten("_all"))).alias("_col"))
     return pairs.join(sums, F.col("_row").eqNullSafe(F.col(row_key)) & (F.col("_col") == F.col(col_key)), "left").select(
         F.col("_row").alias(row_key), F.col("_col").alias(col_key),
         F.when(F.col("_present"), F.col(out)).otherwise(0).alias(out))

@@ -174,7 +174,7 @@ def demand_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.encode_categoricals(DemandTables(spark, data_dir).weekly)
+    return features.encode_categoricals(DemandTables(spark, data_dir).materialized().weekly)
 
 
 def model_ready_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,7 +186,7 @@ def series_holdout_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def global_time_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = features.model_ready_rows(features.add_features(DemandTables(spark, data_dir).weekly))
+    rows = features.model_ready_rows(features.add_features(DemandTables(spark, data_dir).materialized().weekly))
     return splits.global_time_split(rows)
 
 
@@ -311,7 +311,7 @@ def _models(spark: SparkSession, data_dir: str):
 
 
 def holt_winters_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    return smoothing.holt_winters_forecast(DemandTables(spark, data_dir).weekly)
+    return smoothing.holt_winters_forecast(DemandTables(spark, data_dir).materialized().weekly)
 
 
 def holt_linear_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

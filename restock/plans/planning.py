@@ -40,6 +40,10 @@ def model_comparison_job(spark: SparkSession, data_dir: str, out_dir: str, weekl
     if weekly is not None:
         tables.with_weekly(weekly)
     run = ModelRun(tables, tree_params, materialize=weekly is None, train_frac=train_frac)
+    # The comparison and the stock policies both read these, so each series is fitted once.
+    smoothed, trees = run.smoothed, run.trees
+    run.smoothed = _write(spark, out_dir, "smoothed_forecasts", lambda: smoothed)
+    run.trees = _write(spark, out_dir, "tree_forecasts", lambda: trees)
     metrics = _write(spark, out_dir, "model_metrics", lambda: run.all_metrics)
     _write(spark, out_dir, "comparison_coverage", lambda: evaluation.comparison_coverage(run.t.weekly, metrics))
     _write(spark, out_dir, "pooled_tree_metrics", lambda: run.tree_pooled)
@@ -81,7 +85,6 @@ def planning_run_job(spark: SparkSession, data_dir: str, out_dir: str,
     run, summary = model_comparison_job(spark, data_dir, f"{out_dir}/models", weekly, tree_params, train_frac)
     metrics = spark.read.parquet(f"{out_dir}/models/model_metrics")
     catalog = run.t.catalog
-    trees = _write(spark, out_dir, "tree_forecasts", lambda: run.trees)
 
     def sized(errors: DataFrame) -> DataFrame:
         return inventory.inventory_policy(
@@ -93,7 +96,7 @@ def planning_run_job(spark: SparkSession, data_dir: str, out_dir: str,
                     lambda: impact.impact_by_series(sized(compared), catalog, HOLT_WINTERS, BOOSTED_TREES))
     totals = _write(spark, out_dir, "impact_summary",
                     lambda: impact.impact_summary(detail, HOLT_WINTERS, BOOSTED_TREES))
-    manifest = dashboard_export_job(spark, out_dir, weekly, trees, detail, totals, summary)
+    manifest = dashboard_export_job(spark, out_dir, weekly, run.trees, detail, totals, summary)
     return {
         "feature_matrix": feature_matrix,
         "model_summary": summary,
