@@ -1,10 +1,10 @@
 """URL filters: fixed rules first, then rules mined from the URLs that those decide.
 
-A URL is a set of tokens: host labels, path parts and the names of its query's fields.
-FP-growth finds token combinations that go with one verdict; those with enough support and
-confidence that no shorter rule already covers become rules. Each is filed under its rarest
-token, so a URL is compared only with rules it shares that token with, and the most
-confident rule that it matches in full decides.
+A URL is a set of tokens: host labels, path parts and the names of its query's fields. Tokens
+that always occur together count as one. FP-growth finds token combinations that go with one
+verdict; those with enough support and confidence that no shorter rule already covers become
+rules. Each is filed under its rarest token, so a URL is compared only with rules it shares
+that token with, and the most confident rule that it matches in full decides.
 
 A null URL, or one without ``://``, has an empty host and path. URLs that no rule matches get
 the default verdict, as do all when nothing can be learned. Repeated rows are judged each
@@ -56,6 +56,23 @@ def tokens(url: Column) -> Column:
     return F.array_distinct(F.concat(labels, parts, fields))
 
 
+def inseparable(labelled: DataFrame, min_support: float = MIN_SUPPORT) -> dict[str, str]:
+    """Tokens that always occur together in rows of ``tokens``, each with the one that stands for them all.
+
+    Every subset of such tokens would be a rule of its own that says the same. Only tokens with
+    enough support are looked at, and there are at most as many of them as a row has tokens on
+    average, divided by the support.
+    """
+    rows = labelled.select("tokens", F.monotonically_increasing_id().alias("id"))
+    least = F.lit(min_support * labelled.count())
+    # Equal counts and checksums of row numbers mean equal rows.
+    seen = (rows.select("id", F.explode("tokens").alias("token")).groupBy("token")
+            .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("rows"), F.bit_xor(F.xxhash64("id", F.lit(1))).alias("again")))
+    groups = (seen.where(F.col("n") >= least).groupBy("n", "rows", "again")
+              .agg(F.array_sort(F.collect_list("token")).alias("tokens")).where(F.size("tokens") > 1))
+    return {token: r.tokens[0] for r in groups.select("tokens").collect() for token in r.tokens[1:]}
+
+
 def mine_rules(labelled: DataFrame, min_support: float = MIN_SUPPORT, min_confidence: float = MIN_CONFIDENCE) -> DataFrame:
     """(tokens, verdict, confidence, support) learned from rows of ``tokens`` and ``verdict``."""
     mark = "verdict:"
@@ -79,6 +96,10 @@ def judge_urls(pages: DataFrame, rules: dict[tuple[str, str], str] = RULES, defa
     ensure_checkpoint_dir(spark)
     parted = pages.select("page_id", "url", host(F.col("url")).alias("host"), path(F.col("url")).alias("path"))
     judged = parted.select("page_id", "host", "path", tokens(F.col("url")).alias("tokens"), fixed_rule(rules).alias("fixed")).checkpoint()
+    same = inseparable(judged.where("fixed is not null"))
+    if same:
+        names = F.create_map(*[F.lit(x) for pair in same.items() for x in pair])
+        judged = judged.withColumn("tokens", F.array_distinct(F.transform("tokens", lambda t: F.coalesce(F.try_element_at(names, t), t))))
     labelled = judged.where("fixed is not null").select("tokens", F.col("fixed.verdict").alias("verdict"))
     open_sets = judged.where("fixed is null").select("tokens").distinct()
     frequency = labelled.select(F.explode("tokens").alias("token")).groupBy("token").count()

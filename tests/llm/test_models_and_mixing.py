@@ -2,6 +2,7 @@ import base64
 import os
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 import tiktoken
@@ -176,6 +177,31 @@ def test_mined_rules_decide_other_urls(spark):
     assert [found[i].rule for i in (80, 81)] == [None, None] and [found[i].verdict for i in (80, 81)] == ["block", "allow"]
 
 
+def test_tokens_that_occur_together_count_as_one(spark):
+    # Every query has the same 30 fields, so there are a billion combinations that all say the same.
+    fields = "&".join(f"f{i}=1" for i in range(30))
+    urls = [f"http://{h}.com/{lang}/?{fields if lang == 'de' else ''}" for h, lang in [("a", "de"), ("b", "fr")] * 200]
+    urls += ["http://c.net/?f7=2", "http://c.net/?g=2"]
+    found = {r.page_id: r.verdict for r in url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()}
+    assert (found[400], found[401]) == ("block", "allow")
+
+
+def test_mined_rules_equal_a_search_of_all_combinations(spark):
+    rng = random.Random(2)
+    rows = [(sorted(rng.sample("abcde", rng.randint(1, 4))), rng.choice(["allow", "block", "block"])) for _ in range(60)]
+    found = url_rules.mine_rules(spark.createDataFrame(rows, "tokens array<string>, verdict string"), 0.05, 0.7).collect()
+    sure = {}
+    for size in range(1, 5):
+        for part in combinations("abcde", size):
+            verdicts = [v for tokens, v in rows if set(part) <= set(tokens)]
+            for verdict in ("allow", "block"):
+                n = verdicts.count(verdict)
+                if n >= 0.05 * len(rows) and n / len(verdicts) >= 0.7:
+                    sure[part, verdict] = n / len(verdicts)
+    needed = {(p, v) for (p, v), c in sure.items() if not any(set(q) < set(p) and w == v and d >= c for (q, w), d in sure.items())}
+    assert {(tuple(r.tokens), r.verdict) for r in found} == needed and len(needed) > 2
+
+
 def test_rules_may_need_four_tokens(spark):
     parts = ["a", "b", "c", "d"]
     rows = [(parts, "block")] * 20 + [([p for p in parts if p != left], "allow") for left in parts] * 20
