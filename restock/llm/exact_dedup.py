@@ -7,8 +7,8 @@ then compared, place by place, by combining the smallest and largest chunk of ea
 before any shuffle. Groups in which a place differs are split by their whole digests.
 
 Null counts as empty, and empty texts are equal. Of equal texts the one with the most
-characters stays, then the one with the smallest doc_id. Rows that repeat a doc_id and a
-text share one result. Other columns are ignored.
+characters stays, then the one with the smallest doc_id; of rows that repeat a doc_id and a
+text, one stays. Other columns are ignored.
 """
 
 from __future__ import annotations
@@ -103,14 +103,15 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
     ensure_checkpoint_dir(docs.sparkSession)
     kind = docs.schema["doc_id"].dataType.simpleString()
     printed = docs.select("doc_id", "text").mapInArrow(
-        _print_batches, f"doc_id {kind}, n_chars long, n_bytes long, print long, digest binary").checkpoint()
+        _print_batches, f"doc_id {kind}, n_chars long, n_bytes long, print long, digest binary").withColumn(
+        "row", F.monotonically_increasing_id()).checkpoint()
     colliding = colliding_prints(docs, printed).withColumn("differs", F.lit(True))
     # Only members of a colliding group need their digest to tell them apart.
     split = F.when(F.col("differs"), F.col("digest"))
     rows = printed.join(colliding, ["n_bytes", "print"], "left").withColumn("part", F.coalesce(split, F.lit(b"")))
     group = ["n_bytes", "print", "part"]
-    best = F.min(F.struct((-F.col("n_chars")).alias("shorter"), F.col("doc_id"))).alias("best")
+    best = F.min(F.struct((-F.col("n_chars")).alias("shorter"), "doc_id", "row")).alias("best")
     groups = rows.groupBy(*group).agg(best, F.count("*").alias("group_size"))
     return rows.join(groups, group).select(
         "doc_id", F.col("best.doc_id").alias("keep_id"), "group_size",
-        F.col("doc_id").eqNullSafe(F.col("best.doc_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+        (F.col("row") == F.col("best.row")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))

@@ -35,14 +35,16 @@ def test_exact_duplicates_match_grouping_by_text(spark, folder, sf001_dir, odd_d
     rows = docs.select("doc_id", "text").collect()
     for r in rows:
         groups[(r.text or "").translate(BLANKS)].append((-len(r.text or ""), r.doc_id))
-    found = exact_dedup.exact_duplicates(docs)
-    assert found.count() == len(rows)
-    found = by_id(found)
+    found = defaultdict(list)
+    for r in exact_dedup.exact_duplicates(docs).collect():
+        found[r.text_sha256].append(r)
+    assert found.keys() == {sha256(text.encode()).hexdigest() for text in groups}
     for text, members in groups.items():
-        for _, i in members:
-            r = found[i]
-            assert (r.keep_id, r.group_size, r.kept) == (min(members)[1], len(members), i == min(members)[1])
-            assert r.text_sha256 == sha256(text.encode()).hexdigest()
+        group = found[sha256(text.encode()).hexdigest()]
+        assert sorted(r.doc_id for r in group) == sorted(i for _, i in members)
+        assert {(r.keep_id, r.group_size) for r in group} == {(min(members)[1], len(members))}
+        # One row stays, also where rows repeat.
+        assert [r.doc_id for r in group if r.kept] == [min(members)[1]]
 
 
 def test_chunk_hashes_combine(monkeypatch):
