@@ -75,7 +75,7 @@ class Encoder:
 
     def _learn(self) -> None:
         """Encode the pieces numbered since the last call."""
-        new = [p.encode() for p in islice(self.number, len(self.starts), None)]
+        new = list(islice(self.number, len(self.starts), None))
         known, starts, counts = self._encode_pieces(new)
         self.starts = np.concatenate([self.starts, starts + len(self.known)])
         self.counts = np.concatenate([self.counts, counts])
@@ -135,8 +135,9 @@ class Encoder:
             node = node >> 1
             flat[root + node] = value
 
-    def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _encode_pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids of all pieces in one array, with each piece's start and number of ids."""
+        pieces = [text.encode() for text in texts]
         starts, counts = np.zeros(len(pieces), np.int64), np.ones(len(pieces), np.int64)
         found, size = [], 0
         by_width: dict[int, list[int]] = {}

@@ -20,6 +20,7 @@ from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache, reduce
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -32,6 +33,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from tokenizers import Tokenizer
 
 from restock.llm.byte_bpe import Encoder
+from restock.llm.word_merges import WIDTHS, WordMerges
 from restock.sources.storage import new_run_dir
 
 LENGTH = 4096
@@ -45,6 +47,8 @@ ROWS = 256
 #: Words without their punctuation whose ids an encoder remembers; beyond that it starts anew.
 PARTS = 1 << 19
 ENDINGS = ".,;:!?)$%*#"
+#: Below it, lower case and composed forms of Latin letters are plain.
+BEYOND_LATIN = "\u0180"
 WIDTH = 4  # bytes of a token id
 #: A sequence's number holds the round of packing, the partition or group, and a count from 0.
 SEQUENCE_BITS, ROUND_SHIFT = 32, 58
@@ -124,24 +128,37 @@ class WordEncoder(Encoder):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # a task has one core
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # their names in a text are text
+        self.merges = WordMerges(tokenizer)
         self.pattern = Blanks
         self.parts: dict[str, bytes] = {}
         self._forget()
 
-    def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        words = [_stem_and_end(piece.decode()) for piece in pieces]
+    def _encode_pieces(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        words = list(map(_stem_and_end, texts))
         if len(self.parts) > PARTS:
             self.parts = {}
-        new = list({part for word in words for part in word} - self.parts.keys())
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.parts.update((part, array("q", e.ids).tobytes()) for part, e in zip(new, encoded))
+        new = set(chain.from_iterable(words)).difference(self.parts)
+        # Words of few Latin letters, by far the most, are merged together; the tokenizer takes the others.
+        short = [part for part in new if _is_short_word(part)]
+        self.parts.update(zip(short, self.merges.encode([part.lower().encode() for part in short])))
+        others = list(new.difference(short))
+        encoded = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        self.parts.update((part, array("q", e.ids).tobytes()) for part, e in zip(others, encoded))
         found = [self.parts[stem] + self.parts[end] for stem, end in words]
         counts = np.fromiter(map(len, found), np.int64, len(found)) // 8
         return np.frombuffer(b"".join(found), np.int64), np.cumsum(counts) - counts, counts
 
 
+def _is_short_word(part: str) -> bool:
+    # None of these letters takes more than two bytes; the dotted capital I becomes two characters in lower case.
+    return (part.isalpha() and 2 * len(part) <= WIDTHS[-1]
+            and (part.isascii() or (max(part) < BEYOND_LATIN and "\u0130" not in part)))
+
+
 def _stem_and_end(word: str) -> tuple[str, str]:
     """A word and the punctuation after it, which are encoded alike together and apart."""
+    if word.isalpha():
+        return word.lower() if word.isascii() else word, ""
     stem = word.rstrip(ENDINGS)
     # In lower case, this one letter ends in a mark that belongs to the punctuation.
     if not stem or not stem[-1].isalnum() or stem[-1] == "\u0130":

@@ -76,3 +76,14 @@ def test_words_are_encoded_as_in_their_text(tokenizer):
     ids, ends = encoder.encode_batch(texts)
     for text, low, high in zip(texts, ends, ends[1:]):
         assert encoder.tokenizer.encode(text, add_special_tokens=False).ids == ids[low:high].tolist()
+
+
+def test_short_words_are_merged_like_the_tokenizer_does(tokenizer):
+    encoder, rng = packing.WordEncoder(tokenizer), random.Random(4)
+    letters = [chr(c) for c in range(0x180) if chr(c).isalpha()]
+    words = letters + ["".join(rng.choices(rng.choice([letters, "aeinorst", "ab"]), k=rng.randint(1, 20))) for _ in range(20_000)]
+    short = [w for w in words if packing._is_short_word(w)]
+    assert len(short) > 10_000
+    merged = encoder.merges.encode([w.lower().encode() for w in short])
+    wanted = encoder.tokenizer.encode_batch(short, add_special_tokens=False)
+    assert [np.frombuffer(ids, np.int64).tolist() for ids in merged] == [e.ids for e in wanted]
