@@ -8,7 +8,7 @@ be in it; so only the surroundings of such words are searched, and only in texts
 enough of a template at all. Short phrases are looked up beside the templates, word by word.
 
 Everything runs as DataFrame operations. A null text counts as empty: no words and no
-labels. Rows that share a doc_id share the labels that templates give. Equal templates both
+labels. Rows that share a doc_id are labelled each by its own text. Equal templates both
 report their label. Other columns are ignored.
 """
 
@@ -102,21 +102,23 @@ def license_scan(docs: DataFrame, templates: dict[str, str] = TEMPLATES, phrases
     gap = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
     likely = "|".join(gap.join(p.split()) for p in phrases)
     text = F.translate(F.coalesce("text", F.lit("")), UPPER, LOWER)
-    base = docs.select("doc_id", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
+    # Documents that share an id are told apart by their texts.
+    keyed = docs.select("doc_id", "text", F.struct("doc_id", F.xxhash64("text")).alias("key"))
+    base = keyed.select("doc_id", "key", F.regexp_count(text, F.lit(WORD)).cast("long").alias("n_words"),
                        F.when(text.rlike(likely), F.regexp_extract_all(text, F.lit(WORD), F.lit(0))).alias("tokens"))
     places = F.array(*[F.struct(phrase_places(F.col("tokens"), p).alias("at"), F.lit(label).alias("label"))
                        for p, label in phrases.items()])
     places_found = F.when(F.col("tokens").isNotNull(), F.filter(places, lambda p: F.size(p["at"]) > 0))
-    base = base.select("doc_id", "n_words", F.coalesce(places_found, F.array().cast(
+    base = base.select("doc_id", "key", "n_words", F.coalesce(places_found, F.array().cast(
         "array<struct<at:array<bigint>,label:string>>")).alias("found"))
     starts = F.flatten(F.transform("found", lambda p: p["at"]))
     base = base.select(
-        F.col("doc_id"), "n_words", F.size(starts).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
+        "doc_id", "key", "n_words", F.size(starts).cast("long").alias("n_base"), F.array_min(starts).alias("first_word"),
         F.array_max(starts).alias("last_word"), F.array_sort(F.array_distinct(F.transform("found", lambda p: p["label"]))).alias("base"))
-    found = (matching_windows(docs, templates, containment).groupBy(F.col("doc_id").alias("id"))
+    found = (matching_windows(keyed.select(F.col("key").alias("doc_id"), "text"), templates, containment).groupBy(F.col("doc_id").alias("id"))
               .agg(F.collect_set("label").alias("more"), F.max("share").alias("share")))
     labels = F.array_sort(F.array_union("base", F.coalesce("more", F.array().cast("array<string>"))))
     score = F.when(F.size("base") > 0, 1.0).otherwise(F.coalesce("share", F.lit(0.0)))
-    return base.join(found, F.col("doc_id").eqNullSafe(F.col("id")), "left").select(
+    return base.join(found, F.col("key").eqNullSafe(F.col("id")), "left").select(
         "doc_id", "n_words", "n_base", "first_word", "last_word", F.array_join("base", ",").alias("base_labels"),
         F.array_join(labels, ",").alias("labels"), score.alias("score"))
