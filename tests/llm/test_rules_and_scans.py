@@ -4,6 +4,7 @@ from collections import Counter
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from restock.llm import license_scan, quality_rules, queries, secret_scan
 from tests.llm.conftest import by_id
@@ -107,6 +108,27 @@ def test_announced_secrets_match_plain_search(texts):
         assert all(text[s.start : s.end].endswith(s.value) for s in found[i].spans)
 
 
+def test_tokens_beside_and_across_announced_secrets(spark):
+    span = "struct<start:bigint,end:bigint,kind:string,value:string>"
+    rng, rows = random.Random(8), []
+    for n in range(300):
+        pick = lambda: [(a, a + rng.randint(1, 9), "x", "") for a in sorted(rng.sample(range(60), rng.randint(0, 5)))]
+        rows.append((n, pick(), pick()))
+    table = spark.createDataFrame(rows, f"n int, tokens array<{span}>, known array<{span}>")
+    for r in table.withColumn("apart", secret_scan.fresh(F.col("tokens"), F.col("known"))).collect():
+        assert sorted(r.apart) == sorted(t for t in r.tokens if not any(k.start < t.end and t.start < k.end for k in r.known))
+
+
+def test_a_text_with_very_many_matches(spark):
+    # Made up for the test: digests stand for secrets.
+    digests = [sha256(str(n).encode()).hexdigest() for n in range(30_000)]
+    docs = spark.createDataFrame([(1, "\n".join(digests))], "doc_id long, text string")
+    known = docs.select(secret_scan.known_spans(F.col("text")).alias("known")).first().known
+    assert [(k.start, k.end, k.value) for k in known] == [(65 * n, 65 * n + 64, d) for n, d in enumerate(digests)]
+    found = secret_scan.find_secrets(docs, [0.0] * (len(secret_scan.ALPHABET) + 1) ** 2).first()
+    assert found.spans == known
+
+
 def test_secret_digest(spark, sf001_dir):
     found = by_id(queries.document_secrets(spark, sf001_dir))
     for r in spark.read.parquet(f"{sf001_dir}/documents.parquet").collect():
@@ -137,6 +159,13 @@ def test_random_letters_are_secrets_and_names_are_not(spark, sf001_dir):
     assert sum(bool(found[i].spans) for i in range(100)) > 80 and not found[100].spans and not found[101].spans
 
 
+def test_documents_with_one_id_have_labels_of_their_own(spark):
+    notice = next(iter(license_scan.TEMPLATES))
+    rows = [(1, notice), (1, "a story of the sea"), (None, notice), (None, None), (1, notice)]
+    found = license_scan.license_scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.labels != "") for r in found) == [(0, False), (0, True), (1, False), (1, True), (1, True)]
+
+
 def test_scans_of_no_documents(no_documents, spark):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality_rules.quality_rules(no_documents, labels).count() == 0
