@@ -89,6 +89,19 @@ def _guarded(agg: Column, frame: Window, needed: int, y: str, otherwise=None) ->
     return out.otherwise(otherwise) if otherwise is not None else out
 
 
+def calendar_columns(d: Column) -> dict[str, Column]:
+    """The features that a week's date alone decides."""
+    two_pi = 2.0 * math.pi
+    whole = {"week_of_year": F.weekofyear(d), "month": F.month(d), "quarter": F.quarter(d), "year": F.year(d),
+             "is_q4": F.quarter(d) == 4, "is_q1": F.quarter(d) == 1}
+    return {name: value.cast(IntegerType()) for name, value in whole.items()} | {
+        "sin_week": F.sin(two_pi * F.weekofyear(d) / 52.0),
+        "cos_week": F.cos(two_pi * F.weekofyear(d) / 52.0),
+        "sin_month": F.sin(two_pi * F.month(d) / 12.0),
+        "cos_month": F.cos(two_pi * F.month(d) / 12.0),
+    }
+
+
 def add_features(weekly: DataFrame, target: str = "total_quantity", keys=SERIES_KEYS,
                  discount_col: str = "avg_discount_rate", late_col: str = "late_delivery_pct") -> DataFrame:
     """Weekly rows plus the 28 model features and yoy_growth; year becomes the calendar year."""
@@ -109,18 +122,7 @@ def add_features(weekly: DataFrame, target: str = "total_quantity", keys=SERIES_
     cols["trend_slope_8w"] = _guarded(F.regr_slope(y, F.col("_pos")), w.rowsBetween(-SLOPE_ROWS, -1), 3, target)
     year_ago = Window.partitionBy(*keys).orderBy("_iso_key").rangeBetween(-100, -100)
     cols["yoy_qty"] = F.max(y).over(year_ago).cast(LongType())
-    d = F.col("week_start")
-    cols["week_of_year"] = F.weekofyear(d).cast(IntegerType())
-    cols["month"] = F.month(d).cast(IntegerType())
-    cols["quarter"] = F.quarter(d).cast(IntegerType())
-    cols["year"] = F.year(d).cast(IntegerType())
-    cols["is_q4"] = (F.quarter(d) == 4).cast(IntegerType())
-    cols["is_q1"] = (F.quarter(d) == 1).cast(IntegerType())
-    two_pi = 2.0 * math.pi
-    cols["sin_week"] = F.sin(two_pi * F.weekofyear(d) / 52.0)
-    cols["cos_week"] = F.cos(two_pi * F.weekofyear(d) / 52.0)
-    cols["sin_month"] = F.sin(two_pi * F.month(d) / 12.0)
-    cols["cos_month"] = F.cos(two_pi * F.month(d) / 12.0)
+    cols |= calendar_columns(F.col("week_start"))
     cols["is_promo_week"] = F.coalesce(F.col(discount_col) > PROMO_DISCOUNT, F.lit(False)).cast(IntegerType())
     cols["supply_disruption"] = F.coalesce(F.col(late_col) > DISRUPTION_LATE_PCT, F.lit(False)).cast(IntegerType())
     out = base.withColumns(cols)
@@ -143,6 +145,14 @@ def feature_matrix(weekly: DataFrame, target: str = "total_quantity", keys=SERIE
     return add_features(weekly, target, keys).select(*FEATURE_MATRIX_COLUMNS)
 
 
+def looks_back_on(changed: str, keys=SERIES_KEYS) -> Column:
+    """Whether a weekly row's features depend on a row that is marked as changed, itself included."""
+    w = Window.partitionBy(*keys).orderBy(iso_week_key(F.col("week_start")))
+    near = F.max(changed).over(w.rowsBetween(-max(*LAGS, *ROLLING, SLOPE_ROWS), 0))
+    year_ago = F.max(changed).over(w.rangeBetween(-100, -100))
+    return F.coalesce(near, F.lit(False)) | F.coalesce(year_ago, F.lit(False))
+
+
 def feature_group(weekly: DataFrame, group: str) -> DataFrame:
     """Keys, week_start and one family of features."""
     return add_features(weekly).select(*SERIES_KEYS, "week_start", *FEATURE_GROUPS[group])
@@ -167,7 +177,8 @@ def _guard_sql(agg: str, frame: str, needed: int, otherwise: str = "NULL") -> st
     return f"CASE WHEN count(total_quantity) OVER ({frame}) >= {needed} THEN {agg} OVER ({frame}) ELSE {otherwise} END"
 
 
-def _features_cte() -> str:
+def features_cte(weekly: str = "weekly") -> str:
+    """The steps from a table of weekly demand to its features."""
     w = "PARTITION BY product_id, region ORDER BY week_start"
     lags = ",\n".join(f"  CAST(lag(total_quantity, {k}) OVER ({w}) AS BIGINT) AS lag_{k}w" for k in LAGS)
     rolls = []
@@ -179,7 +190,7 @@ def _features_cte() -> str:
     f8 = f"{w} ROWS BETWEEN 8 PRECEDING AND 1 PRECEDING"
     return f"""
 pos AS (SELECT *, CAST(row_number() OVER ({w}) AS DOUBLE) AS _pos,
-               isoyear(week_start) * 100 + week(week_start) AS _iso_key FROM weekly),
+               isoyear(week_start) * 100 + week(week_start) AS _iso_key FROM {weekly}),
 feat AS (
   SELECT * EXCLUDE (year), 
 {lags},
@@ -216,7 +227,7 @@ features AS (
 )"""
 
 
-FEATURE_CTES = DEMAND_CTES + "," + _features_cte()
+FEATURE_CTES = DEMAND_CTES + "," + features_cte()
 
 
 def _group_sql(group: str) -> str:

@@ -10,6 +10,8 @@ A delivery costs what it brings, not what is stored:
   one order may arrive apart.
 * ``weekly`` and ``monthly`` are the demand tables. Only the weeks and months that a delivery
   touches are replaced, and those that show a product which only now has a name.
+* ``features`` holds the model features of weekly demand, if the caller keeps them. A delivery writes
+  anew only the rows that look back on what it changed; of several versions of a row, the last counts.
 
 Each delivery writes its own partitions and ignores them when it looks for what is stored. One that
 is merged again, after a failure or by mistake, replaces them with the same rows.
@@ -21,11 +23,11 @@ from collections.abc import Callable
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from restock.functions.columns import month_start, week_start
-from restock.operators import cleaning, demand
+from restock.operators import cleaning, demand, features
 from restock.sources.readers import parse_order_dates
 from restock.sources.schemas import ORDER_LINE_SCHEMA
 from restock.sources.storage import exists
@@ -73,6 +75,7 @@ class DemandStore:
             tables[f"{period.name}_sums"] = sums.select("*", delivery)
             tables[f"{period.name}_orders"] = keyed.select(*keys, "order_id", delivery)
             tables[period.table] = period.finish(sums, tables["products"]).withColumn(period.column, F.lit(None).cast("date"))
+        tables["features"] = features.feature_matrix(tables["weekly"]).select("*", delivery)
         return {name: table.schema for name, table in tables.items()}
 
     def read(self, name: str) -> DataFrame:
@@ -106,6 +109,13 @@ class DemandStore:
     def monthly(self) -> DataFrame:
         return self.read("monthly").drop("month_start")
 
+    @property
+    def features(self) -> DataFrame:
+        """The feature matrix of weekly demand, as far as ``refresh_features`` has followed the deliveries."""
+        newest = Window.partitionBy("week_start", *demand.SERIES_KEYS).orderBy(F.desc("delivery"))
+        rows = self.read("features").withColumn("version", F.row_number().over(newest))
+        return rows.where("version = 1").drop("version", "delivery")
+
     def next_delivery(self) -> int:
         """A number above those of all deliveries that have brought lines or products."""
         last = [self.read(name).agg(F.max("delivery")).first()[0] for name in ("fact", "products")]
@@ -160,3 +170,14 @@ class DemandStore:
         self._merge_keys("geography", cleaning.dim_geography(lines), "market", delivery)
         for period in periods:
             self._merge_period(period, delivery)
+
+    def refresh_features(self, delivery: int) -> None:
+        """Work out the features that a merged delivery changes: those of its weeks, and of later rows that look back on them."""
+        keys, sums, mine = ["week_start", *demand.SERIES_KEYS], self.read("week_sums"), F.col("delivery") == delivery
+        described = self.read("products").where(mine).select("product_id")
+        changed = sums.where(mine).select(*keys).unionByName(sums.join(described, "product_id", "left_semi").select(*keys)).distinct()
+        # A series has a row for each week at most, so those that changed are read whole.
+        series = self.weekly.join(changed.select(*demand.SERIES_KEYS).distinct(), list(demand.SERIES_KEYS), "left_semi")
+        marked = series.join(changed.withColumn("changed", F.lit(True)), keys, "left")
+        rows = features.add_features(marked.withColumn("stale", features.looks_back_on("changed"))).where("stale")
+        self._replace("features", rows.select(*features.FEATURE_MATRIX_COLUMNS, F.lit(delivery).alias("delivery")), "week_start", "delivery")

@@ -395,6 +395,15 @@ def incremental_reload_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.incremental_reload_job(spark, store, readers.table_path(data_dir, "order_line_batch"))
 
 
+def incremental_features_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature matrix after order_line_batch has followed order_lines into the store."""
+    from restock.plans import jobs
+
+    store = _run_dir(spark, "store")
+    jobs.incremental_features_job(spark, store, readers.table_path(data_dir, "order_lines"))
+    return jobs.incremental_features_job(spark, store, readers.table_path(data_dir, "order_line_batch"))
+
+
 def feature_build_job(spark: SparkSession, data_dir: str) -> DataFrame:
     from restock.plans import jobs
 

@@ -89,6 +89,19 @@ def incremental_reload_job(spark: SparkSession, store_dir: str, lines_path: str,
     return _row_counts(raw, dict(zip(LOAD_STAGES, (store.products, store.geography, store.fact, store.weekly, store.monthly))))
 
 
+def incremental_features_job(spark: SparkSession, store_dir: str, lines_path: str, delivery: int | None = None) -> DataFrame:
+    """Merge a delivery into the demand store and bring its feature matrix up to date; returns the matrix.
+
+    Every delivery of the store must come this way, since only the rows that one changes are worked
+    out again. After a failure, name the ``delivery`` as for ``incremental_reload_job``.
+    """
+    store = DemandStore(spark, store_dir)
+    number = store.next_delivery() if delivery is None else delivery
+    store.merge(readers.scan_order_lines(spark, lines_path), number)
+    store.refresh_features(number)
+    return store.features
+
+
 class MissingColumnsError(ValueError):
     """A saved table lacks the key or target columns a job needs."""
 
@@ -180,3 +193,5 @@ DEMAND_TABLES_JOB_SQL = f"WITH {MERGE_CTES} " + _counts_sql(
     "order_lines", ("products", "geography", "fact", "weekly", "monthly"))
 INCREMENTAL_RELOAD_JOB_SQL = f"WITH {MERGE_CTES} " + _counts_sql(
     "order_line_batch", ("m_products", "m_geography", "m_fact", "u_weekly", "u_monthly"))
+INCREMENTAL_FEATURES_JOB_SQL = (f"WITH {MERGE_CTES}," + features.features_cte("u_weekly")
+                                + f" SELECT {', '.join(features.FEATURE_MATRIX_COLUMNS)} FROM features")

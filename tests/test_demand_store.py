@@ -8,7 +8,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from restock.operators import cleaning, demand
+from restock.operators import cleaning, demand, features
 from restock.plans import jobs
 from restock.plans.demand_store import BUCKETS, DemandStore, id_bucket
 from restock.sources import readers
@@ -119,3 +119,40 @@ def test_deliveries_without_lines(spark, tmp_path):
     merge(store, [line()], 0)
     merge(store, [], 1)
     assert store.weekly.count() == 1
+
+
+def rounded(matrix):
+    return matrix.select(*[F.round(c, 9).alias(c) if t == "double" else c for c, t in matrix.dtypes])
+
+
+def test_a_delivery_works_out_only_features_that_look_back_on_it(spark, tmp_path):
+    store, monday = DemandStore(spark, str(tmp_path)), dt.date(2021, 1, 4)
+    week = lambda n: monday + dt.timedelta(weeks=n)
+    rows = [line(order_item_id=1000 * s + n, order_id=n, order_date=str(week(n)), product_id=p, order_item_quantity=1 + n * (s + 3) % 7)
+            for s, p in enumerate("AB") for n in range(70) if n != 4]
+    merge(store, rows, 0)
+    store.refresh_features(0)
+    before = files(store, "features")
+    # More demand in a week of A, and B's first demand in another.
+    merge(store, [line(order_item_id=5001, order_date=str(week(10)), product_id="A"),
+                  line(order_item_id=5002, order_date=str(week(4)), product_id="B")], 1)
+    store.refresh_features(1)
+    assert same(rounded(store.features), rounded(features.feature_matrix(store.weekly)))
+    written = {(r.product_id, r.week_start) for r in store.read("features").where("delivery = 1").collect()}
+    assert written == {("A", week(n)) for n in [*range(10, 23), 62]} | {("B", week(n)) for n in [*range(4, 17), 56]}
+    after = files(store, "features")
+    assert all(after[folder] == names for folder, names in before.items())
+    # The newest week has no later ones, so it is all that is written.
+    merge(store, [line(order_item_id=5003, order_date=str(week(70)), product_id="A")], 2)
+    store.refresh_features(2)
+    assert store.read("features").where("delivery = 2").count() == 1
+    # An earlier delivery that is followed again doesn't hide what came after it.
+    store.refresh_features(1)
+    assert same(rounded(store.features), rounded(features.feature_matrix(store.weekly)))
+
+
+def test_features_follow_deliveries(spark, odd_dir, tmp_path):
+    for name in ("order_lines", "order_line_batch"):
+        matrix = jobs.incremental_features_job(spark, str(tmp_path), readers.table_path(odd_dir, name))
+    store = DemandStore(spark, str(tmp_path))
+    assert matrix.count() and same(rounded(matrix), rounded(features.feature_matrix(store.weekly)))

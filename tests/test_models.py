@@ -2,9 +2,12 @@
 
 import datetime as dt
 import math
+from functools import reduce
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from restock.operators import additive, baselines, boosting, evaluation, smoothing
@@ -104,6 +107,42 @@ def test_tree_model_beats_one_step_naive(spark):
     assert len(imp) == len(boosting.MODEL_INPUTS) and imp[0].importance >= imp[-1].importance
 
 
+def test_recursive_forecast_matches_features_built_anew(spark):
+    rng = np.random.default_rng(6)
+    # The third is too short for a year-ago value, the fourth for most lags.
+    lengths = {"P0": 130, "P1": 110, "P2": 20, "P3": 3}
+    frames = reduce(DataFrame.unionByName, [
+        weekly_series(spark, rng.poisson(30 + 10 * i, n), product=p, start=dt.date(2021, 1, 4), late=30.0 * (i % 2))
+        for i, (p, n) in enumerate(lengths.items())])
+    fit = boosting.fit_global_model(boosting.model_rows(boosting.model_inputs(frames)), params=boosting.TreeParams(max_iter=5))
+    found = {(r.product_id, r.step_ahead): r for r in boosting.gbt_recursive_forecast(fit, frames, horizon=3).collect()}
+    assert set(found) == {(p, step) for p in lengths for step in (1, 2, 3)}
+    columns = ["product_id", "region", "week_start", "category", "total_quantity", "avg_discount_rate", "late_delivery_pct"]
+    history = frames.select(*columns).withColumn("total_quantity", F.col("total_quantity").cast("double"))
+    for step in (1, 2, 3):
+        week = lambda p: dt.date(2021, 1, 4) + dt.timedelta(weeks=lengths[p] + step - 1)
+        assert all(found[p, step].week_start == week(p) for p in lengths)
+        coming = spark.createDataFrame([(p, "R1", week(p), "Furniture", None, None, None) for p in lengths], history.schema)
+        inputs = boosting.model_inputs(history.unionByName(coming)).withColumn("recent", F.avg("total_quantity").over(
+            Window.partitionBy("product_id").orderBy("week_start").rowsBetween(-12, -1))).where("total_quantity is null")
+        inputs = inputs.withColumns({c: F.coalesce(c, "recent") for c in boosting.DEMAND_LEVELS}).fillna(0, list(boosting.MODEL_INPUTS))
+        wanted = {r.product_id: r.prediction for r in fit.model.transform(inputs).collect()}
+        assert {p: found[p, step].forecast_qty for p in lengths} == pytest.approx({p: max(v, 0) for p, v in wanted.items()})
+        rows = [(p, "R1", week(p), "Furniture", found[p, step].forecast_qty, None, None) for p in lengths]
+        history = history.unionByName(spark.createDataFrame(rows, history.schema))
+
+
+def test_tree_count_takes_the_whole_error_curve(spark, monkeypatch):
+    errors = [9.0, 7.0, 7.5, 7.2, 6.0, 6.1]
+    monkeypatch.setattr(GBTRegressionModel, "evaluateEachIteration", lambda *_: errors)
+    rng = np.random.default_rng(7)
+    rows = boosting.model_rows(boosting.model_inputs(weekly_series(spark, rng.poisson(40, 150))))
+    fit = boosting.fit_global_model(rows, params=boosting.TreeParams(max_iter=6))
+    assert fit.model.stages[-1].getNumTrees == 5
+    one_week = rows.where("week_start = '2023-06-05'")
+    assert boosting.best_tree_count(one_week, "total_quantity", boosting.TreeParams(max_iter=6)) == 6
+
+
 def test_interval_coverage_matches_a_direct_count(spark):
     rng = np.random.default_rng(4)
     weekly = weekly_series(spark, [seasonal(t, 5, rng) for t in range(WEEKS)])
