@@ -3,7 +3,7 @@
 Three patterns find secrets that announce themselves. Others are told from ordinary
 identifiers by their characters: two Markov models of character pairs, one learned from
 random strings and one from ordinary words, give a token the mean log-likelihood ratio of
-its transitions. Labelled samples train both, and others set the ratio from which a token
+its transitions. Labelled strings train both, and others set the ratio from which a token
 counts as a secret. Runs without any letter are numbers or rulers and are not judged.
 
 Positions count characters and end exclusively. Everything runs as DataFrame operations.
@@ -35,8 +35,8 @@ ALPHABET = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789+/_-"
 THRESHOLD = 0.5
 #: Share of unseen ordinary samples that may pass for random.
 FALSE_ALARMS = 0.01
-#: Labelled strings of each kind that the models learn from, the first in a fixed shuffled order.
-MAX_SAMPLES = 50_000
+#: Decimals of the ratios that set the limit; so few distinct ones are counted, whatever the number of samples.
+RATIO_DIGITS = 4
 #: Transitions from each character that count as drawn by the second character's frequency alone.
 PRIOR_STEPS = 10
 SPANS = "array<struct<start:bigint,end:bigint,kind:string,value:string>>"
@@ -79,17 +79,15 @@ def known_spans(text: Column) -> Column:
     return F.transform(F.array_sort(found), lambda s: s["span"])
 
 
-def labelled_samples(docs: DataFrame, size: int = MAX_SAMPLES) -> DataFrame:
-    """(token, is_random): values of announced secrets, and ordinary words of the texts around them."""
+def labelled_samples(docs: DataFrame) -> DataFrame:
+    """(token, is_random), each once: all values of announced secrets, and all ordinary words of the texts around them."""
     rows = docs.select("text", known_spans(F.col("text")).alias("known")).where(F.size("known") > 0)
     values = F.transform("known", lambda s: F.struct(s["value"].alias("token"), F.lit(True).alias("is_random")))
     ordinary = F.transform(F.regexp_extract_all("text", F.lit(ORDINARY_WORD), F.lit(0)),
                            lambda w: F.struct(w.alias("token"), F.lit(False).alias("is_random")))
     # Any word may be written in capitals, as names of constants are.
     capitals = F.transform(ordinary, lambda w: F.struct(F.upper(w["token"]).alias("token"), w["is_random"].alias("is_random")))
-    tokens = rows.select(F.inline(F.concat(values, ordinary, capitals))).distinct().checkpoint()
-    first = lambda rows: rows.orderBy(F.xxhash64("token"), "token").limit(size)
-    return first(tokens.where("is_random")).unionByName(first(tokens.where("not is_random")))
+    return rows.select(F.inline(F.concat(values, ordinary, capitals))).distinct()
 
 
 def _symbols(token: Column) -> Column:
@@ -136,7 +134,8 @@ def randomness(token: Column, ratios: list[float]) -> Column:
 def fitted_threshold(samples: DataFrame, ratios: list[float]) -> float:
     """The least ratio that few of the ordinary ones among unseen samples reach, but no less than even odds."""
     scores = samples.where("not is_random and length(token) > 1").select(randomness(F.col("token"), ratios).alias("score"))
-    limit = scores.agg(F.percentile("score", 1 - FALSE_ALARMS)).first()[0]
+    counted = scores.groupBy(F.round("score", RATIO_DIGITS).alias("score")).count()
+    limit = counted.agg(F.percentile("score", 1 - FALSE_ALARMS, F.col("count"))).first()[0]
     return THRESHOLD if limit is None else max(limit, 0.0)
 
 

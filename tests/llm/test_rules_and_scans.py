@@ -159,6 +159,12 @@ def test_random_letters_are_secrets_and_names_are_not(spark, sf001_dir):
     assert sum(bool(found[i].spans) for i in range(100)) > 80 and not found[100].spans and not found[101].spans
 
 
+def test_models_learn_from_every_secret(spark):
+    # Made up for the test: digests stand for secrets.
+    rows = [(" ".join(sha256(str(n).encode()).hexdigest() for n in range(k, k + 600)),) for k in range(0, 60_000, 600)]
+    assert secret_scan.labelled_samples(spark.createDataFrame(rows, "text string")).where("is_random").count() == 60_000
+
+
 def test_documents_with_one_id_have_labels_of_their_own(spark):
     notice = next(iter(license_scan.TEMPLATES))
     rows = [(1, notice), (1, "a story of the sea"), (None, notice), (None, None), (1, notice)]
