@@ -86,3 +86,20 @@ def test_additive_interval_covers_planted_demand():
         out = additive.fit_additive(rows)
         inside.append(((out.actual >= out.forecast_lower) & (out.actual <= out.forecast_upper)).mean())
     assert 0.93 < np.mean(inside) < 0.97
+
+
+def test_fits_of_all_origins_pass_over_the_rows_together():
+    # Made up for the test: growth, a season and noise.
+    t, passes = np.arange(160), []
+    y = 50 + 0.2 * t + 10 * np.sin(2 * np.pi * t / 52) + np.random.default_rng(3).normal(0, 3, len(t))
+
+    class Counted(np.ndarray):
+        def mean(self, *args, **kwargs):
+            passes.append(len(self))
+            return np.asarray(self).mean(*args, **kwargs)
+
+    origins = [112, 124, 136, 148]
+    together = smoothing.holt_winters_paths(y.view(Counted), 52, origins, 12)
+    assert passes == [52, 52]
+    for path, origin in zip(together, origins):
+        assert np.allclose(path, smoothing.holt_winters_path(y[:origin], 52, 12))
