@@ -30,7 +30,7 @@ from restock.functions.columns import month_start, week_start
 from restock.operators import cleaning, demand, features
 from restock.sources.readers import parse_order_dates
 from restock.sources.schemas import ORDER_LINE_SCHEMA
-from restock.sources.storage import exists
+from restock.sources.storage import ensure_checkpoint_dir, exists
 
 #: Parts of the fact by line id.
 BUCKETS = 64
@@ -146,12 +146,13 @@ class DemandStore:
         # One value for each week or month of the calendar.
         touched = {r[0] for r in lines.select(period.column).distinct().collect()}
         counted = self.read(orders).where(F.col(period.column).isin(touched) & ~mine).drop("delivery")
-        first = lines.select(*keys, "order_id").distinct().join(counted, [*keys, "order_id"], "left_anti").persist()
+        # Saved, since a cached table would be worked out again once the orders it reads are written.
+        ensure_checkpoint_dir(self.spark)
+        first = lines.select(*keys, "order_id").distinct().join(counted, [*keys, "order_id"], "left_anti").checkpoint()
         self._replace(orders, first.withColumn("delivery", F.lit(delivery)), period.column, "delivery")
         added = first.groupBy(*keys).agg(F.count("*").alias("orders"))
         brought = lines.groupBy(*keys).agg(*demand.line_sums()).join(added, keys, "left").fillna(0, ["orders"])
         self._replace(sums, brought.withColumn("delivery", F.lit(delivery)), period.column, "delivery")
-        first.unpersist()
         stored = self.read(sums)
         described = self.read("products").where(mine).select("product_id")
         named = stored.join(described, "product_id", "left_semi").select(period.column).distinct()
