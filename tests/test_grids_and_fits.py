@@ -4,6 +4,7 @@ import datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from restock.functions.columns import parse_date_text
@@ -103,3 +104,28 @@ def test_fits_of_all_origins_pass_over_the_rows_together():
     assert passes == [52, 52]
     for path, origin in zip(together, origins):
         assert np.allclose(path, smoothing.holt_winters_path(y[:origin], 52, 12))
+
+
+def test_series_of_different_length_are_fitted_together(monkeypatch):
+    # Made up for the test: seasons, growth and noise over 60 to 200 weeks.
+    rng, passes, refine_all, solve = np.random.default_rng(5), [], smoothing.refine_all, additive._most_probable
+    series = [np.round(50 + 0.1 * np.arange(n) + 9 * np.sin(np.arange(n) / 8.3) + rng.normal(0, 3, n)).astype(int) for n in range(60, 200, 7)]
+    days = [np.datetime64("2021-01-04") + 7 * np.arange(len(y)) for y in series]
+    known = [len(y) * 3 // 4 for y in series]
+    names = [[["New Year"] if week % 52 == 0 else [] for week in range(len(y))] for y in series]
+
+    def batch(chosen):
+        weeks = pa.array([names[i] for i in chosen], pa.list_(pa.list_(pa.string())))
+        return pa.RecordBatch.from_arrays(
+            [pa.array([known[i] for i in chosen], pa.int32()), pa.array([days[i].astype(int) for i in chosen], pa.list_(pa.int32())).cast(pa.list_(pa.date32())),
+             pa.array([series[i] for i in chosen], pa.list_(pa.int64())), weeks], ["train_size", "week_start", "y", "holiday_names"])
+
+    monkeypatch.setattr(smoothing, "refine_all", lambda *args: passes.append("smoothed") or refine_all(*args))
+    monkeypatch.setattr(additive, "_most_probable", lambda *args: passes.append("additive") or solve(*args))
+    fits = [lambda b: smoothing._fit_batch(b, 52, False, True), lambda b: smoothing._fit_batch(b, 52, False, False), additive._fit_batch]
+    together = [fit(batch(range(len(series))))["forecast"].to_pylist() for fit in fits]
+    assert passes == ["smoothed"] * 4 + ["additive"]  # with a season and without
+    for i, y in enumerate(series):
+        for fit, found in zip(fits, together):
+            alone = fit(batch([i]))["forecast"][0].as_py()
+            assert len(alone) == len(y) - known[i] and np.allclose(found[i], alone, rtol=1e-6)
