@@ -95,3 +95,12 @@ def test_weekly_stream_leaves_untouched_weeks_as_stored(spark):
     order_stream.merge_weekly_batch(spark, later, out, 1)
     assert sorted(map(str, spark.read.parquet(f"{out}/weekly").collect())) == rows
     assert files()["week_start=2023-01-02"] == before["week_start=2023-01-02"]
+
+
+def test_streams_read_only_what_the_store_needs(spark, monkeypatch):
+    src, read, run = tempfile.mkdtemp(prefix="src-"), [], order_stream._run
+    write_files(spark, src, arrivals()[:1])
+    monkeypatch.setattr(order_stream, "_run", lambda stream, *args: read.append(set(stream.columns)) or run(stream, *args))
+    order_stream.ingest_fact_stream(spark, src, tempfile.mkdtemp(prefix="out-"))
+    order_stream.weekly_demand_stream(spark, src, tempfile.mkdtemp(prefix="out-"))
+    assert read[1] - read[0] == {"product_name", "category", "margin_pct"} and "sales" not in read[1]
