@@ -9,7 +9,8 @@ A delivery costs what it brings, not what is stored:
   ``week_orders`` and ``month_orders`` hold the orders already counted in a group, since lines of
   one order may arrive apart.
 * ``weekly`` and ``monthly`` are the demand tables. Only the weeks and months that a delivery
-  touches are replaced, and those that show a product which only now has a name.
+  touches are replaced, and those that show a product which only now has a name. Each row names the
+  last delivery that changed it.
 * ``features`` holds the model features of weekly demand, if the caller keeps them. A delivery writes
   anew only the rows that look back on what it changed; of several versions of a row, the last counts.
 
@@ -30,7 +31,7 @@ from restock.functions.columns import month_start, week_start
 from restock.operators import cleaning, demand, features
 from restock.sources.readers import parse_order_dates
 from restock.sources.schemas import ORDER_LINE_SCHEMA
-from restock.sources.storage import ensure_checkpoint_dir, exists
+from restock.sources.storage import exists
 
 #: Parts of the fact by line id.
 BUCKETS = 64
@@ -43,7 +44,7 @@ class Period(NamedTuple):
     name: str
     column: str
     start: Callable[[Column], Column]
-    finish: Callable[[DataFrame, DataFrame], DataFrame]
+    finish: Callable[..., DataFrame]
 
 
 WEEK = Period("weekly", "week", "week_start", week_start, demand.weekly_from_sums)
@@ -74,7 +75,8 @@ class DemandStore:
             sums = keyed.groupBy(*keys).agg(*demand.line_sums(), F.count("*").alias("orders"))
             tables[f"{period.name}_sums"] = sums.select("*", delivery)
             tables[f"{period.name}_orders"] = keyed.select(*keys, "order_id", delivery)
-            tables[period.table] = period.finish(sums, tables["products"]).withColumn(period.column, F.lit(None).cast("date"))
+            demanded = period.finish(sums, tables["products"].select(*demand.NAME_COLUMNS), delivery)
+            tables[period.table] = demanded.withColumn(period.column, F.lit(None).cast("date"))
         tables["features"] = features.feature_matrix(tables["weekly"]).select("*", delivery)
         return {name: table.schema for name, table in tables.items()}
 
@@ -103,18 +105,18 @@ class DemandStore:
 
     @property
     def weekly(self) -> DataFrame:
-        return self.read("weekly")
+        return self.read("weekly").drop("delivery")
 
     @property
     def monthly(self) -> DataFrame:
-        return self.read("monthly").drop("month_start")
+        return self.read("monthly").drop("month_start", "delivery")
 
     @property
     def features(self) -> DataFrame:
         """The feature matrix of weekly demand, as far as ``refresh_features`` has followed the deliveries."""
-        newest = Window.partitionBy("week_start", *demand.SERIES_KEYS).orderBy(F.desc("delivery"))
-        rows = self.read("features").withColumn("version", F.row_number().over(newest))
-        return rows.where("version = 1").drop("version", "delivery")
+        # A row has few versions. Ranking them would sort the whole matrix once more, before its shuffle.
+        newest = F.max("delivery").over(Window.partitionBy("week_start", *demand.SERIES_KEYS))
+        return self.read("features").withColumn("newest", newest).where("delivery = newest").drop("newest", "delivery")
 
     def next_delivery(self) -> int:
         """A number above those of all deliveries that have brought lines or products."""
@@ -146,20 +148,21 @@ class DemandStore:
         # One value for each week or month of the calendar.
         touched = {r[0] for r in lines.select(period.column).distinct().collect()}
         counted = self.read(orders).where(F.col(period.column).isin(touched) & ~mine).drop("delivery")
-        # Saved, since a cached table would be worked out again once the orders it reads are written.
-        ensure_checkpoint_dir(self.spark)
-        first = lines.select(*keys, "order_id").distinct().join(counted, [*keys, "order_id"], "left_anti").checkpoint()
+        first = lines.select(*keys, "order_id").distinct().join(counted, [*keys, "order_id"], "left_anti")
         self._replace(orders, first.withColumn("delivery", F.lit(delivery)), period.column, "delivery")
-        added = first.groupBy(*keys).agg(F.count("*").alias("orders"))
-        brought = lines.groupBy(*keys).agg(*demand.line_sums()).join(added, keys, "left").fillna(0, ["orders"])
+        # Read back, since they would be worked out again otherwise. They are counted along with the lines, which saves a join.
+        added = self.read(orders).where(mine).select(*keys, F.lit(1).alias("new_order"))
+        both = lines.withColumn("new_order", F.lit(0)).unionByName(added, allowMissingColumns=True)
+        brought = both.groupBy(*keys).agg(*demand.line_sums(), F.sum("new_order").alias("orders"))
         self._replace(sums, brought.withColumn("delivery", F.lit(delivery)), period.column, "delivery")
-        stored = self.read(sums)
-        described = self.read("products").where(mine).select("product_id")
-        named = stored.join(described, "product_id", "left_semi").select(period.column).distinct()
+        stored, products = self.read(sums), self.read("products")
+        others = stored.where(~F.col(period.column).isin(touched))
+        named = others.join(products.where(mine), "product_id", "left_semi").select(period.column).distinct()
         changed = touched | {r[0] for r in named.collect()}
         if changed:
-            current = stored.where(F.col(period.column).isin(changed)).drop("delivery")
-            table = period.finish(demand.merged_sums(current, keys), self.products)
+            current = demand.merged_sums(stored.where(F.col(period.column).isin(changed)), keys)
+            names = products.select(*demand.NAME_COLUMNS, F.col("delivery").alias("named"))
+            table = period.finish(current, names, F.greatest("delivery", "named").alias("delivery"))
             if period.column not in table.columns:
                 table = table.withColumn(period.column, F.make_date("year", "month", F.lit(1)))
             self._replace(period.table, table, period.column)
@@ -174,11 +177,11 @@ class DemandStore:
 
     def refresh_features(self, delivery: int) -> None:
         """Work out the features that a merged delivery changes: those of its weeks, and of later rows that look back on them."""
-        keys, sums, mine = ["week_start", *demand.SERIES_KEYS], self.read("week_sums"), F.col("delivery") == delivery
-        described = self.read("products").where(mine).select("product_id")
-        changed = sums.where(mine).select(*keys).unionByName(sums.join(described, "product_id", "left_semi").select(*keys)).distinct()
+        # Rows that a later delivery has changed again are this one's, too.
+        weekly = self.read("weekly").withColumn("changed", F.col("delivery") >= delivery)
         # A series has a row for each week at most, so those that changed are read whole.
-        series = self.weekly.join(changed.select(*demand.SERIES_KEYS).distinct(), list(demand.SERIES_KEYS), "left_semi")
-        marked = series.join(changed.withColumn("changed", F.lit(True)), keys, "left")
-        rows = features.add_features(marked.withColumn("stale", features.looks_back_on("changed"))).where("stale")
+        # Their list is short enough to be hashed, so only the windows sort.
+        touched = weekly.where("changed").select(*demand.SERIES_KEYS).distinct().hint("shuffle_hash")
+        series = weekly.join(touched, list(demand.SERIES_KEYS), "left_semi")
+        rows = features.add_features(series, changed="changed").where("stale")
         self._replace("features", rows.select(*features.FEATURE_MATRIX_COLUMNS, F.lit(delivery).alias("delivery")), "week_start", "delivery")

@@ -156,3 +156,26 @@ def test_features_follow_deliveries(spark, odd_dir, tmp_path):
         matrix = jobs.incremental_features_job(spark, str(tmp_path), readers.table_path(odd_dir, name))
     store = DemandStore(spark, str(tmp_path))
     assert matrix.count() and same(rounded(matrix), rounded(features.feature_matrix(store.weekly)))
+
+
+def test_the_matrix_is_moved_once_to_be_read_and_once_to_be_refreshed(spark, tmp_path, monkeypatch):
+    store, plans = DemandStore(spark, str(tmp_path)), {}
+    merge(store, [line(order_item_id=1), line(order_item_id=2, order_date="2023-03-13")], 0)
+    replace = store._replace
+    monkeypatch.setattr(store, "_replace", lambda name, rows, *by: (plans.update({name: rows}), replace(name, rows, *by)))
+    store.refresh_features(0)
+    text = lambda rows: rows._jdf.queryExecution().executedPlan().toString()
+    # Weekly demand and the list of its changed series meet by hash, and no window ranks versions before their shuffle.
+    assert "ShuffledHashJoin" in text(plans["features"]) and "SortMergeJoin" not in text(plans["features"])
+    assert text(plans["features"]).count("Scan parquet") == 2
+    assert "WindowGroupLimit" not in text(store.features) and text(store.features).count("Exchange") == 1
+
+
+def test_a_row_names_the_last_delivery_that_changed_it(spark, tmp_path):
+    store = DemandStore(spark, str(tmp_path))
+    merge(store, [line(order_item_id=1, order_date="2023-01-02"), line(order_item_id=2, order_date="2023-01-09"),
+                  line(order_item_id=3, order_date="2023-01-02", product_id="B", product_name=None)], 0)
+    # A late line of one week, and a name for B, whose only line came before.
+    merge(store, [line(order_item_id=4, order_date="2023-01-10"), line(order_item_id=5, order_date=None, product_id="B")], 1)
+    changed = {(r.product_id == "B", r.week_start.day): r.delivery for r in store.read("weekly").collect()}
+    assert changed == {(False, 2): 0, (False, 9): 1, (True, 2): 1}
